@@ -57,8 +57,8 @@ def enrich(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return r.select(*keep, *HOURLY_COLUMNS)
 
 
-def raw_projection(hourly: DataFrame) -> DataFrame:
+def raw_projection(hourly: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Enriched rows back to the raw table's columns under the API names."""
     return hourly.withColumnsRenamed(
         {k: v for k, v in _ENGINE_TO_API.items() if k in hourly.columns}
-    ).select(*RAW_WEATHER_COLUMNS)
+    ).select(*(keep or []), *RAW_WEATHER_COLUMNS)

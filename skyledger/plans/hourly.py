@@ -25,6 +25,8 @@ from skyledger.schemas import HOURLY_COLUMNS, RAW_WEATHER_COLUMNS
 
 HOUR_KEYS = ["city", "time"]
 ARRIVAL_ORDER = ["batch_date", "received_at", "seq"]
+# Delivery lineage kept beside each stored hour: which feed row was stored.
+LINEAGE_COLUMNS = ["seq", "batch_date", "received_at"]
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -53,7 +55,6 @@ class HourlyStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.hourly_path = f"{self.root}/weather_hourly"
-        self.raw_path = f"{self.root}/raw_weather"
         self.rejected_path = f"{self.root}/rejected_rows"
         self.commits_path = f"{self.root}/_commits"
 
@@ -75,20 +76,52 @@ class HourlyStore:
         """Batch-date ranges of committed loads."""
         return self.commits().select("first_batch", "last_batch")
 
+    HOURLY_STORED = LINEAGE_COLUMNS + HOURLY_COLUMNS + ["loaded_at"]
+
+    def _stored_schema(self, columns: list[str]):
+        schema = enrich_schema_for(self.spark, columns)
+        from pyspark.sql import types as T
+
+        return T.StructType(list(schema.fields) + [T.StructField("load_id", T.StringType())])
+
+    def _scan(self, path: str, columns: list[str]) -> DataFrame:
+        return (
+            self.spark.read.schema(self._stored_schema(columns))
+            .option("basePath", path)
+            .parquet(path)
+        )
+
     def _read(self, path: str, columns: list[str]) -> DataFrame:
         ids = self.committed_ids()
         if not ids:
-            schema = enrich_schema_for(self.spark, columns)
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", path).parquet(path)
-        return df.filter(F.col("load_id").isin(ids))
+            return self.spark.createDataFrame([], enrich_schema_for(self.spark, columns))
+        return self._scan(path, columns).filter(F.col("load_id").isin(ids)).select(*columns)
+
+    def hourly_of(self, load_id: str) -> DataFrame:
+        """The hourly rows one load inserted."""
+        return self._read_load(self.hourly_path, load_id, self.HOURLY_STORED)
+
+    def raw_of(self, load_id: str) -> DataFrame:
+        """The raw rows one load inserted."""
+        return as_raw(self.hourly_of(load_id))
+
+    def _read_load(self, path: str, load_id: str, columns: list[str]) -> DataFrame:
+        return self._scan(f"{path}/load_id={load_id}", columns).drop("load_id").withColumn(
+            "load_id", F.lit(load_id)
+        ).select(*columns)
 
     def hourly(self) -> DataFrame:
-        """Committed rows of ``weather_hourly`` (with ``loaded_at``)."""
-        return self._read(self.hourly_path, HOURLY_COLUMNS + ["loaded_at"])
+        """Committed rows of ``weather_hourly`` (with lineage and ``loaded_at``)."""
+        return self._read(self.hourly_path, self.HOURLY_STORED)
 
     def raw(self) -> DataFrame:
-        return self._read(self.raw_path, RAW_WEATHER_COLUMNS + ["ingested_at"])
+        """``raw_weather``: the same first deliveries under the API names.
+
+        Both tables receive exactly the same keys from every load, so the raw
+        table is served as a projection of the stored hourly rows rather
+        than written a second time.
+        """
+        return as_raw(self.hourly())
 
     # -- writing -----------------------------------------------------------
     def write_load(
@@ -111,19 +144,14 @@ class HourlyStore:
         good = checked.filter(F.size("failed_rules") == 0).drop("failed_rules")
         winners = first_per_key(good, HOUR_KEYS, ARRIVAL_ORDER)
         new = new_keys_only(winners, self.hourly().select(*HOUR_KEYS), HOUR_KEYS)
-        new_hourly = enrich(new).withColumn("loaded_at", run_ts)
+        new_hourly = enrich(new, keep=LINEAGE_COLUMNS).withColumn("loaded_at", run_ts)
         # Persist the load once, then derive the raw rows from what was written.
         hourly_dir = f"{self.hourly_path}/load_id={load_id}"
-        new_hourly.write.mode("overwrite").partitionBy("date").parquet(hourly_dir)
-        written = self.spark.read.parquet(hourly_dir)
-        raw_projection(written).withColumn("date", F.col("date")).withColumn(
-            "ingested_at", F.col("loaded_at")
-        ).select(*RAW_WEATHER_COLUMNS, "ingested_at", "date").write.mode(
-            "overwrite"
-        ).partitionBy("date").parquet(f"{self.raw_path}/load_id={load_id}")
+        clustered_by_date(new_hourly).write.mode("overwrite").partitionBy("date").parquet(hourly_dir)
+        written = self._read_load(self.hourly_path, load_id, self.HOURLY_STORED)
         rejected.write.mode("overwrite").parquet(f"{self.rejected_path}/load_id={load_id}")
         inserted = written.count()
-        n_rejected = self.spark.read.parquet(
+        n_rejected = self.spark.read.schema(rejected.schema).parquet(
             f"{self.rejected_path}/load_id={load_id}"
         ).count()
         span = batch.agg(F.min("batch_date").alias("a"), F.max("batch_date").alias("b")).first()
@@ -137,7 +165,26 @@ class HourlyStore:
             [(r.load_id, r.first_batch, r.last_batch, r.rows_inserted, r.rows_rejected)],
             "load_id string, first_batch date, last_batch date, rows_inserted bigint, rows_rejected bigint",
         ).withColumn("committed_at", F.current_timestamp())
-        record.coalesce(1).write.mode("overwrite").json(f"{self.commits_path}/{r.load_id}")
+        # One small file per commit, appended to a flat folder.
+        record.coalesce(1).write.mode("append").json(self.commits_path)
+
+
+def as_raw(hourly: DataFrame) -> DataFrame:
+    """Stored hourly rows as raw-table rows: API names, ``ingested_at`` stamp."""
+    return raw_projection(
+        hourly.withColumnRenamed("loaded_at", "ingested_at"),
+        keep=LINEAGE_COLUMNS + ["ingested_at"],
+    )
+
+
+def clustered_by_date(df: DataFrame) -> DataFrame:
+    """Range-partition rows by (date, city) before a date-partitioned write.
+
+    Each task then holds a contiguous run of dates, so a date folder gets
+    about one file per task that covers it instead of one per task overall,
+    and a busy date is still split across several tasks by city.
+    """
+    return df.repartitionByRange("date", "city")
 
 
 def enrich_schema_for(spark: SparkSession, columns: list[str]):
