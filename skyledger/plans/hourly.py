@@ -91,8 +91,8 @@ class HourlyStore:
             .parquet(path)
         )
 
-    def _read(self, path: str, columns: list[str]) -> DataFrame:
-        ids = self.committed_ids()
+    def _read(self, path: str, columns: list[str], exclude: str | None = None) -> DataFrame:
+        ids = [i for i in self.committed_ids() if i != exclude]
         if not ids:
             return self.spark.createDataFrame([], enrich_schema_for(self.spark, columns))
         return self._scan(path, columns).filter(F.col("load_id").isin(ids)).select(*columns)
@@ -110,9 +110,13 @@ class HourlyStore:
             "load_id", F.lit(load_id)
         ).select(*columns)
 
-    def hourly(self) -> DataFrame:
-        """Committed rows of ``weather_hourly`` (with lineage and ``loaded_at``)."""
-        return self._read(self.hourly_path, self.HOURLY_STORED)
+    def hourly(self, exclude: str | None = None) -> DataFrame:
+        """Committed rows of ``weather_hourly`` (with lineage and ``loaded_at``).
+
+        ``exclude`` leaves out one load, so a load being redone compares
+        against everything stored before it, not against its own rows.
+        """
+        return self._read(self.hourly_path, self.HOURLY_STORED, exclude)
 
     def raw(self) -> DataFrame:
         """``raw_weather``: the same first deliveries under the API names.
@@ -143,7 +147,7 @@ class HourlyStore:
         rejected = checked.filter(F.size("failed_rules") > 0)
         good = checked.filter(F.size("failed_rules") == 0).drop("failed_rules")
         winners = first_per_key(good, HOUR_KEYS, ARRIVAL_ORDER)
-        new = new_keys_only(winners, self.hourly().select(*HOUR_KEYS), HOUR_KEYS)
+        new = new_keys_only(winners, self.hourly(exclude=load_id).select(*HOUR_KEYS), HOUR_KEYS)
         new_hourly = enrich(new, keep=LINEAGE_COLUMNS).withColumn("loaded_at", run_ts)
         # Persist the load once, then derive the raw rows from what was written.
         hourly_dir = f"{self.hourly_path}/load_id={load_id}"

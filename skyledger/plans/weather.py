@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import analytics as A
+from skyledger.operators import audit as AU
 from skyledger.operators import daily as D
 from skyledger.operators import quality as Q
 from skyledger.operators import reports as R
@@ -175,3 +176,24 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.constraint_violations(nan_as_null(read_observations(spark, tables_dir)))
 
+
+
+def _audit_inputs(spark: SparkSession, tables_dir: str):
+    feed = read_observations(spark, tables_dir)
+    return accepted_rows(feed), first_deliveries(feed)
+
+
+def dropped_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AU.dropped_revisions(*_audit_inputs(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AU.late_arrivals(*_audit_inputs(spark, tables_dir))
+
+
+def repeated_wall_clock_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AU.repeated_wall_clock_hours(*_audit_inputs(spark, tables_dir))
+
+
+def city_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AU.city_name_collisions(accepted_rows(read_observations(spark, tables_dir)))
