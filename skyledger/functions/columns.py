@@ -102,8 +102,12 @@ def parse_api_time(text: str | Column) -> Column:
 
 
 def round_half_away(c: str | Column, places: int = 2) -> Column:
-    """Round half away from zero (Spark's ``round`` is HALF_UP on doubles)."""
-    return F.round(_col(c), places)
+    """Round half away from zero to ``places`` decimals, as a double.
+
+    The value first passes through DECIMAL(38, 9), so summation-order noise
+    in the last bits of a mean (…4999999 vs …5) cannot flip the rounding.
+    """
+    return F.round(_col(c).cast("decimal(38,9)"), places).cast("double")
 
 
 def utc_date(instant: str | Column) -> Column:
