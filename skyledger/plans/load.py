@@ -56,9 +56,12 @@ class DailyTable:
     def write(self, df: DataFrame) -> int:
         """Write ``df`` as the next snapshot, then make it current."""
         v = self.version() + 1
-        df.select(*STORED_DAILY_COLUMNS).repartitionByRange("date", "city").write.mode(
-            "overwrite"
-        ).partitionBy("date").parquet(
+        # Clustered by (date, city) rather than split into one folder per
+        # date: the summary is small next to the hourly table, and Parquet
+        # row-group statistics still let date filters skip most files.
+        df.select(*STORED_DAILY_COLUMNS).repartitionByRange("date", "city").sortWithinPartitions(
+            "date", "city"
+        ).write.mode("overwrite").parquet(
             f"{self.root}/v={v}"
         )
         self.spark.createDataFrame([(v,)], "version int").coalesce(1).write.mode(
