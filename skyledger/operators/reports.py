@@ -83,7 +83,8 @@ def correlation_matrix(df: DataFrame, columns: dict[str, str]) -> DataFrame:
             vx, vy = F.col(tag.format("vx")), F.col(tag.format("vy"))
             r = F.when((n >= 2) & (vx > 0) & (vy > 0), c / F.sqrt(vx * vy))
             # Clamp rounding noise so |r| never exceeds 1.
-            r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+            # (least/greatest skip NULLs, so only clamp a value that exists.)
+            r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
             cells.append(F.struct(F.lit(a).alias("row_measure"), F.lit(b).alias("col_measure"), r.alias("corr")))
     return moments.select(F.inline(F.array(*cells)))
 
