@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from skyledger.plans import payloads as PL
-from skyledger.schemas import ANALYTICS_COLUMNS, DAILY_COLUMNS, HOURLY_COLUMNS
+from skyledger.schemas import ANALYTICS_COLUMNS, DAILY_COLUMNS, HOURLY_COLUMNS, OBSERVATION_SCHEMA
 from skyledger.session import new_workspace
 from skyledger.sources.tables import read_table
 from skyledger.streaming.hourly import run_hourly_stream
@@ -40,10 +40,13 @@ def streaming_city_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-FLAT_SCHEMA = T._parse_datatype_string(
-    "response_id bigint, position int, city string, country string, latitude double, longitude double, "
-    "elevation double, time timestamp_ntz, temperature_2m double, relative_humidity_2m double, "
-    "precipitation double, wind_speed_10m double, pressure_msl double, cloud_cover double, epoch bigint"
+FLAT_SCHEMA = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("position", T.IntegerType()),
+    ]
+    + [f for f in OBSERVATION_SCHEMA.fields if f.name in PL.FLAT_COLUMNS]
+    + [T.StructField("epoch", T.LongType())]
 )
 
 
@@ -57,4 +60,4 @@ def streaming_payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         PL.checked_responses,
         PL.flatten_checked,
     )
-    return sink.read(spark, "flattened", FLAT_SCHEMA)
+    return sink.read(spark, "flattened", FLAT_SCHEMA).select("response_id", "position", *PL.FLAT_COLUMNS)

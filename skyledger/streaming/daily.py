@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 
 from skyledger.schemas import DAILY_MEASURES
 
-DAILY_DDL = (
-    "city string, country string, "
-    + ", ".join(f"{m} double" for m in DAILY_MEASURES)
-    + ", epoch bigint, date date"
+DAILY_BY_DATE_SCHEMA = T.StructType(
+    [T.StructField("city", T.StringType()), T.StructField("country", T.StringType())]
+    + [T.StructField(m, T.DoubleType()) for m in DAILY_MEASURES]
+    + [T.StructField("epoch", T.LongType()), T.StructField("date", T.DateType())]
 )
 
 
@@ -32,7 +32,7 @@ class DailyByDate:
         )
 
     def read(self) -> DataFrame:
-        schema = T._parse_datatype_string(DAILY_DDL)
+        schema = DAILY_BY_DATE_SCHEMA
         try:
             df = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
         except Exception:
