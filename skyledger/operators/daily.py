@@ -37,3 +37,8 @@ def daily_mean(hourly: DataFrame, keys: Sequence[str] = DAILY_KEYS) -> DataFrame
     return hourly.groupBy(*keys).agg(
         F.avg("temperature_celsius").alias("avg_temperature")
     )
+
+
+def daily_keys(hourly: DataFrame, keys: Sequence[str] = DAILY_KEYS) -> DataFrame:
+    """The (city, country, date) groups present in the hourly rows."""
+    return hourly.select(*keys).distinct()

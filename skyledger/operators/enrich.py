@@ -33,7 +33,9 @@ def enrich(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     Adds date, hour, weekday, month, year, the daytime flag, Fahrenheit and
     the wind and precipitation classes. ``keep`` lists extra input columns
-    to carry in front of the hourly columns.
+    to carry in front of the hourly columns. Readings absent from the input
+    (pruned by the caller) are left out of the output with their derived
+    columns.
     """
     keep = list(keep or [])
     r = rename_measures(df)
@@ -46,15 +48,15 @@ def enrich(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
             "month": F.month(t),
             "year": F.year(t),
         }
-    ).withColumns(
-        {
-            "is_daytime": is_daytime("hour"),
-            "temperature_fahrenheit": fahrenheit("temperature_celsius"),
-            "wind_category": wind_category("wind_speed_kmh"),
-            "precipitation_category": precipitation_category("precipitation_mm"),
-        }
-    )
-    return r.select(*keep, *HOURLY_COLUMNS)
+    ).withColumn("is_daytime", is_daytime("hour"))
+    derived = {
+        "temperature_fahrenheit": ("temperature_celsius", fahrenheit),
+        "wind_category": ("wind_speed_kmh", wind_category),
+        "precipitation_category": ("precipitation_mm", precipitation_category),
+    }
+    # A reading left out upstream (column pruning) leaves out what derives from it.
+    r = r.withColumns({out: fn(src) for out, (src, fn) in derived.items() if src in r.columns})
+    return r.select(*keep, *[c for c in HOURLY_COLUMNS if c in r.columns])
 
 
 def raw_projection(hourly: DataFrame, keep: list[str] | None = None) -> DataFrame:

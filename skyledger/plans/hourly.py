@@ -29,14 +29,27 @@ ARRIVAL_ORDER = ["batch_date", "received_at", "seq"]
 LINEAGE_COLUMNS = ["seq", "batch_date", "received_at"]
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Accepted feed rows reduced to the first delivery of each (city, time)."""
+def first_deliveries(feed: DataFrame, readings: list[str] | None = None) -> DataFrame:
+    """Accepted feed rows reduced to the first delivery of each (city, time).
+
+    ``readings`` limits the carried readings to those a query needs; the
+    projection happens before the dedupe, so the Parquet scan and the
+    shuffle only move those columns. ``None`` keeps every reading.
+    """
+    if readings is not None:
+        keep = ["seq", "batch_date", "received_at", "city", "country", "latitude", "longitude", "time"]
+        keep += list(readings)
+        feed = feed.select(*[c for c in feed.columns if c in keep])
     return first_per_key(accepted_rows(feed), HOUR_KEYS, ARRIVAL_ORDER)
 
 
-def stored_hours(feed: DataFrame) -> DataFrame:
-    """The enriched hourly table a full load of ``feed`` produces."""
-    return enrich(first_deliveries(feed))
+def stored_hours(feed: DataFrame, readings: list[str] | None = None) -> DataFrame:
+    """The enriched hourly table a full load of ``feed`` produces.
+
+    With ``readings`` only those readings (and what derives from them) are
+    present; see ``first_deliveries``.
+    """
+    return enrich(first_deliveries(feed, readings))
 
 
 @dataclass

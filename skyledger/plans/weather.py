@@ -37,9 +37,16 @@ CORRELATION_MEASURES = {
 }
 
 
-def hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriched hourly rows, one per (city, time), first delivery kept."""
-    return stored_hours(read_observations(spark, tables_dir))
+TEMPERATURE = ["temperature_2m"]
+
+
+def hourly(spark: SparkSession, tables_dir: str, readings: list[str] | None = None) -> DataFrame:
+    """Enriched hourly rows, one per (city, time), first delivery kept.
+
+    ``readings`` names the API readings a query needs (all when ``None``),
+    so the scan and the dedupe shuffle carry nothing else.
+    """
+    return stored_hours(read_observations(spark, tables_dir), readings)
 
 
 def enrich_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +62,7 @@ def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.daily_mean(hourly(spark, tables_dir))
+    return D.daily_mean(hourly(spark, tables_dir, TEMPERATURE))
 
 
 def analytics_from_hourly(h: DataFrame, place: tuple[str, ...] = ("city",)) -> DataFrame:
@@ -64,11 +71,11 @@ def analytics_from_hourly(h: DataFrame, place: tuple[str, ...] = ("city",)) -> D
 
 def city_analytics_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analytics rows without writing them anywhere."""
-    return analytics_from_hourly(hourly(spark, tables_dir))
+    return analytics_from_hourly(hourly(spark, tables_dir, TEMPERATURE))
 
 
 def city_analytics_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics_from_hourly(hourly(spark, tables_dir), ("city", "country"))
+    return analytics_from_hourly(hourly(spark, tables_dir, TEMPERATURE), ("city", "country"))
 
 
 def rolling_average(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,17 +105,17 @@ def anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = hourly(spark, tables_dir)
-    return R.dataset_overview(h, D.daily_summary(h))
+    h = hourly(spark, tables_dir, [])
+    return R.dataset_overview(h, D.daily_keys(h))
 
 
 def approx_dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = hourly(spark, tables_dir)
-    return R.dataset_overview(h, D.daily_summary(h), approx=True)
+    h = hourly(spark, tables_dir, [])
+    return R.dataset_overview(h, D.daily_keys(h), approx=True)
 
 
 def distinct_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.distinct_values(first_deliveries(read_observations(spark, tables_dir)), "city")
+    return R.distinct_values(first_deliveries(read_observations(spark, tables_dir), []), "city")
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,11 +123,11 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wind_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.wind_distribution(hourly(spark, tables_dir))
+    return R.wind_distribution(hourly(spark, tables_dir, ["wind_speed_10m"]))
 
 
 def precipitation_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.precipitation_distribution(hourly(spark, tables_dir))
+    return R.precipitation_distribution(hourly(spark, tables_dir, ["precipitation"]))
 
 
 def monthly_city_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +173,7 @@ def city_temperature_trend(
 
 
 def hourly_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.hourly_coverage(hourly(spark, tables_dir))
+    return Q.hourly_coverage(hourly(spark, tables_dir, TEMPERATURE))
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,12 +190,17 @@ def _audit_inputs(spark: SparkSession, tables_dir: str):
     return accepted_rows(feed), first_deliveries(feed)
 
 
+def _late_inputs(spark: SparkSession, tables_dir: str):
+    feed = read_observations(spark, tables_dir)
+    return accepted_rows(feed), first_deliveries(feed, [])
+
+
 def dropped_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AU.dropped_revisions(*_audit_inputs(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AU.late_arrivals(*_audit_inputs(spark, tables_dir))
+    return AU.late_arrivals(*_late_inputs(spark, tables_dir))
 
 
 def repeated_wall_clock_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
