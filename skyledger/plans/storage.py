@@ -123,7 +123,7 @@ def write_city_analytics(analytics: DataFrame, path: str) -> int:
 def city_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: daily means with rolling mean, rank, baseline and anomaly flag."""
     path = f"{new_workspace(spark, 'city_analytics')}/spark_city_analytics"
-    hourly = stored_hours(read_observations(spark, tables_dir))
+    hourly = stored_hours(read_observations(spark, tables_dir), ["temperature_2m"])
     write_city_analytics(analytics_rows(D.daily_mean(hourly)), path)
     return spark.read.parquet(path)
 
@@ -144,7 +144,7 @@ def jdbc_analytics_roundtrip(spark: SparkSession, tables_dir: str, partitions: i
     Uses an embedded in-memory database that only this process sees.
     """
     url = f"jdbc:derby:memory:skyledger_{uuid.uuid4().hex[:8]};create=true"
-    hourly = stored_hours(read_observations(spark, tables_dir))
+    hourly = stored_hours(read_observations(spark, tables_dir), ["temperature_2m"])
     staged = f"{new_workspace(spark, 'jdbc_analytics_roundtrip')}/analytics"
     write_city_analytics(analytics_rows(D.daily_mean(hourly)), staged)
     rows = spark.read.parquet(staged)

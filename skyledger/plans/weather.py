@@ -185,26 +185,20 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-def _audit_inputs(spark: SparkSession, tables_dir: str):
-    feed = read_observations(spark, tables_dir)
-    return accepted_rows(feed), first_deliveries(feed)
-
-
-def _late_inputs(spark: SparkSession, tables_dir: str):
-    feed = read_observations(spark, tables_dir)
-    return accepted_rows(feed), first_deliveries(feed, [])
+def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accepted_rows(read_observations(spark, tables_dir))
 
 
 def dropped_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AU.dropped_revisions(*_audit_inputs(spark, tables_dir))
+    return AU.dropped_revisions(_accepted(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AU.late_arrivals(*_late_inputs(spark, tables_dir))
+    return AU.late_arrivals(_accepted(spark, tables_dir))
 
 
 def repeated_wall_clock_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return AU.repeated_wall_clock_hours(*_audit_inputs(spark, tables_dir))
+    return AU.repeated_wall_clock_hours(_accepted(spark, tables_dir))
 
 
 def city_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
