@@ -124,14 +124,37 @@ def precipitation_distribution(hourly: DataFrame) -> DataFrame:
     )
 
 
-def leaderboard(df: DataFrame, order: Column, out: str = "position") -> DataFrame:
-    """Adds a 1-based position by ``order``, ties broken by city (binary order).
+def global_position(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:
+    """1-based position of every row in a total order, computed distributedly.
 
-    The input is one row per city, so the single global window sees a small,
-    bounded table.
+    Rows are range-partitioned by the order, numbered within their
+    partition, and shifted by the row counts of all earlier partitions. Only
+    one count per partition is combined, so no task ever holds the whole
+    table, however many rows it has.
     """
-    w = Window.orderBy(order, F.col("city").asc())
-    return df.withColumn(out, F.row_number().over(w).cast("int"))
+    order = list(order)
+    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+    )
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select("_pid", "_offset")
+    # One row per partition: a table bounded by the partition count.
+    placed = local.join(F.broadcast(offsets), "_pid", "inner")
+    return placed.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_pid", "_local", "_offset"
+    )
+
+
+def leaderboard(df: DataFrame, order: Column, out: str = "position") -> DataFrame:
+    """Adds a 1-based position by ``order``, ties broken by city (binary order)."""
+    return global_position(df, [order, F.col("city").asc()], out)
 
 
 def city_avg_temperature(daily: DataFrame) -> DataFrame:

@@ -190,3 +190,14 @@ def test_quality_gate_raises_on_empty(spark):
         quality_gate(hourly, daily)
     ok = quality_gate(spark.createDataFrame([("a",), ("b",)], "city string"), daily).first()
     assert tuple(ok) == (2, 1, 2)
+
+
+def test_global_position_matches_sorting(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = [(f"c{i:04d}", rng.choice([None, *range(40)])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "city string, v int").repartition(13)
+    got = {r.city: r.position for r in R.global_position(df, [F.col("v").desc_nulls_last(), F.col("city")]).collect()}
+    want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    assert got == {c: i + 1 for i, (c, _) in enumerate(want)}
