@@ -46,3 +46,24 @@ def read_landed(spark: SparkSession, path: str, fetch_date: dt.date | None = Non
     if fetch_date is None:
         return reader.json(path)
     return reader.json(f"{path.rstrip('/')}/fetch_date={fetch_date.isoformat()}")
+
+
+def read_documents(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """A folder of ``*.json`` files holding one (possibly pretty-printed) document each.
+
+    Reads with a declared schema; a file that is not valid JSON keeps its
+    text in ``_corrupt_record``. ``file_name`` comes from the file metadata.
+    An empty folder gives no rows.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
+    df = (
+        spark.read.schema(full)
+        .option("multiLine", "true")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .option("pathGlobFilter", "*.json")
+        .json(folder)
+    )
+    from pyspark.sql import functions as F
+
+    return df.withColumn("file_name", F.col("_metadata.file_name"))
