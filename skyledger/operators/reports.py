@@ -54,39 +54,52 @@ def correlation_matrix(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     ``columns`` maps a label to a column name. Each pair uses only rows where
     both values are present; a pair with fewer than two rows or a zero
-    variance gives NULL instead of an error. All 21 distinct pairs come from
-    one aggregation pass of moment sums; the 36 labelled cells are then
-    unfolded from that single row.
+    variance gives NULL instead of an error. Every row is unfolded into its
+    distinct pairs and aggregated by pair, so each task ships one partial
+    row per pair and the plan stays small however many columns there are.
+    ``covar_pop`` and ``var_pop`` use streaming updates, which stay accurate
+    for large offsets such as pressure, unlike raw moment sums.
     """
     labels = list(columns)
-    # covar_pop / var_pop use numerically stable streaming updates rather than
-    # raw moment sums, which cancel badly for large offsets such as pressure.
-    aggs = []
-    for a, b in combinations_with_replacement(labels, 2):
-        x, y = F.col(columns[a]), F.col(columns[b])
-        both = x.isNotNull() & y.isNotNull()
-        xs, ys = F.when(both, x), F.when(both, y)
-        tag = f"{a}|{b}"
-        aggs += [
-            F.count(F.when(both, 1)).alias(f"n|{tag}"),
-            F.covar_pop(xs, ys).alias(f"c|{tag}"),
-            F.var_pop(xs).alias(f"vx|{tag}"),
-            F.var_pop(ys).alias(f"vy|{tag}"),
-        ]
-    moments = df.agg(*aggs)
-    cells = []
-    for a in labels:
-        for b in labels:
-            p, q = (a, b) if labels.index(a) <= labels.index(b) else (b, a)
-            tag = f"`{{}}|{p}|{q}`"
-            n, c = F.col(tag.format("n")), F.col(tag.format("c"))
-            vx, vy = F.col(tag.format("vx")), F.col(tag.format("vy"))
-            r = F.when((n >= 2) & (vx > 0) & (vy > 0), c / F.sqrt(vx * vy))
-            # Clamp rounding noise so |r| never exceeds 1.
-            # (least/greatest skip NULLs, so only clamp a value that exists.)
-            r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-            cells.append(F.struct(F.lit(a).alias("row_measure"), F.lit(b).alias("col_measure"), r.alias("corr")))
-    return moments.select(F.inline(F.array(*cells)))
+    pairs = list(combinations_with_replacement(labels, 2))
+    unfolded = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(a).alias("a"),
+                        F.lit(b).alias("b"),
+                        F.col(columns[a]).cast("double").alias("x"),
+                        F.col(columns[b]).cast("double").alias("y"),
+                    )
+                    for a, b in pairs
+                ]
+            )
+        )
+    ).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = unfolded.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_pop("x", "y").alias("c"),
+        F.var_pop("x").alias("vx"),
+        F.var_pop("y").alias("vy"),
+    )
+    n, c, vx, vy = F.col("n"), F.col("c"), F.col("vx"), F.col("vy")
+    r = F.when((n >= 2) & (vx > 0) & (vy > 0), c / F.sqrt(vx * vy))
+    # (least/greatest skip NULLs, so only clamp a value that exists.)
+    r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    per_pair = moments.select("a", "b", r.alias("corr"))
+    mirrored = per_pair.unionByName(
+        per_pair.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "corr")
+    )
+    # Every ordered pair appears, also one without a single complete row.
+    cells = df.sparkSession.createDataFrame(
+        [(a, b) for a in labels for b in labels], "row_measure string, col_measure string"
+    )
+    return cells.join(
+        mirrored.withColumnsRenamed({"a": "row_measure", "b": "col_measure"}),
+        ["row_measure", "col_measure"],
+        "left",
+    )
 
 
 def class_distribution(

@@ -13,9 +13,9 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from skyledger.session import path_exists
 
 from skyledger.operators.enrich import enrich, raw_projection
 from skyledger.operators.feed import accepted_rows, nan_as_null
@@ -77,10 +77,9 @@ class HourlyStore:
             "load_id string, first_batch date, last_batch date, "
             "rows_inserted bigint, rows_rejected bigint, committed_at timestamp"
         )
-        try:
-            return self.spark.read.schema(schema).json(self.commits_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.commits_path):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).json(self.commits_path)
 
     def committed_ids(self) -> list[str]:
         return [r.load_id for r in self.commits().select("load_id").distinct().collect()]
@@ -157,22 +156,30 @@ class HourlyStore:
         """
         run_ts = run_ts if run_ts is not None else F.localtimestamp()
         checked = rule_failures(nan_as_null(batch))
-        rejected = checked.filter(F.size("failed_rules") > 0)
+        # Counts are observed while the writes run, not by reading back.
+        seen = Observation(f"batch_{load_id}")
+        inserted_obs = Observation(f"inserted_{load_id}")
+        observed = checked.observe(
+            seen,
+            F.min("batch_date").alias("first_batch"),
+            F.max("batch_date").alias("last_batch"),
+            F.count_if(F.size("failed_rules") > 0).alias("rejected"),
+        )
+        rejected = observed.filter(F.size("failed_rules") > 0)
         good = checked.filter(F.size("failed_rules") == 0).drop("failed_rules")
         winners = first_per_key(good, HOUR_KEYS, ARRIVAL_ORDER)
         new = new_keys_only(winners, self.hourly(exclude=load_id).select(*HOUR_KEYS), HOUR_KEYS)
         new_hourly = enrich(new, keep=LINEAGE_COLUMNS).withColumn("loaded_at", run_ts)
-        # Persist the load once, then derive the raw rows from what was written.
+        # Observed below the range shuffle: its sampling pass must not count.
+        clustered = clustered_by_date(new_hourly).observe(inserted_obs, F.count(F.lit(1)).alias("rows"))
         hourly_dir = f"{self.hourly_path}/load_id={load_id}"
-        clustered_by_date(new_hourly).write.mode("overwrite").partitionBy("date").parquet(hourly_dir)
-        written = self._read_load(self.hourly_path, load_id, self.HOURLY_STORED)
+        clustered.write.mode("overwrite").partitionBy("date").parquet(hourly_dir)
         rejected.write.mode("overwrite").parquet(f"{self.rejected_path}/load_id={load_id}")
-        inserted = written.count()
-        n_rejected = self.spark.read.schema(rejected.schema).parquet(
-            f"{self.rejected_path}/load_id={load_id}"
-        ).count()
-        span = batch.agg(F.min("batch_date").alias("a"), F.max("batch_date").alias("b")).first()
-        result = LoadResult(load_id, span.a, span.b, inserted, n_rejected)
+        span = seen.get
+        result = LoadResult(
+            load_id, span.get("first_batch"), span.get("last_batch"),
+            inserted_obs.get.get("rows", 0), span.get("rejected", 0),
+        )
         if commit:
             self._commit(result)
         return result

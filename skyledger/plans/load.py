@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from skyledger.session import path_exists
 
 from skyledger.operators.daily import daily_summary
 from skyledger.operators.feed import nan_as_null
@@ -38,10 +38,9 @@ class DailyTable:
         self.pointer = f"{self.root}/_current"
 
     def version(self) -> int:
-        try:
-            rows = self.spark.read.schema("version int").json(self.pointer).collect()
-        except AnalysisException:
+        if not path_exists(self.spark, self.pointer):
             return -1
+        rows = self.spark.read.schema("version int").json(self.pointer).collect()
         return max((r.version for r in rows), default=-1)
 
     def exists(self) -> bool:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from skyledger.plans import payloads as PL
-from skyledger.schemas import ANALYTICS_COLUMNS, DAILY_COLUMNS, HOURLY_COLUMNS, OBSERVATION_SCHEMA
-from skyledger.session import new_workspace
+from skyledger.schemas import ANALYTICS_COLUMNS, DAILY_COLUMNS, HOURLY_COLUMNS, HOURLY_SCHEMA, OBSERVATION_SCHEMA
+from skyledger.session import new_workspace, path_exists
 from skyledger.sources.tables import read_table
 from skyledger.streaming.hourly import run_hourly_stream
 from skyledger.streaming.payloads import run_payload_stream
@@ -33,11 +33,18 @@ def streaming_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_city_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "streaming_city_analytics")
     sink = run_hourly_stream(spark, *_table_source(tables_dir, "observations"), root, analytics=True)
-    try:
+    if path_exists(spark, sink.analytics_path):
         return spark.read.parquet(sink.analytics_path).select(*ANALYTICS_COLUMNS)
-    except Exception:
-        schema = "city string, country string, date date, avg_temperature double, rolling_avg_7d double, temperature_rank int, city_mean_temp double, city_stddev_temp double, is_anomaly boolean"
-        return spark.createDataFrame([], schema)
+    # No batch stored an hour: the table was never written.
+    fields = {f.name: f for f in HOURLY_SCHEMA.fields}
+    empty = T.StructType(
+        [fields["city"], fields["country"], fields["date"]]
+        + [T.StructField(c, T.DoubleType()) for c in ("avg_temperature", "rolling_avg_7d")]
+        + [T.StructField("temperature_rank", T.IntegerType())]
+        + [T.StructField(c, T.DoubleType()) for c in ("city_mean_temp", "city_stddev_temp")]
+        + [T.StructField("is_anomaly", T.BooleanType())]
+    )
+    return spark.createDataFrame([], empty)
 
 
 FLAT_SCHEMA = T.StructType(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.schemas import DAILY_MEASURES
+from skyledger.session import path_exists
 
 DAILY_BY_DATE_SCHEMA = T.StructType(
     [T.StructField("city", T.StringType()), T.StructField("country", T.StringType())]
@@ -33,9 +34,8 @@ class DailyByDate:
 
     def read(self) -> DataFrame:
         schema = DAILY_BY_DATE_SCHEMA
-        try:
-            df = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
-        except Exception:
+        if not path_exists(self.spark, self.root):
             return self.spark.createDataFrame([], schema).drop("epoch")
+        df = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
         newest = df.groupBy("date").agg(F.max("epoch").alias("epoch"))
         return df.join(newest, ["date", "epoch"], "left_semi").drop("epoch")
