@@ -106,3 +106,88 @@ SELECT response_id, CAST(position AS INTEGER) AS position, city, country,
        CAST(json_extract_string(body, '$.hourly.cloud_cover[' || position || ']') AS DOUBLE) AS cloud_cover
 FROM pos
 """
+
+# Landed files: successes stamped with the place, named
+# <lower(city)>_<UTC fetch date>.json; the latest success per name wins.
+LANDED_CTE = "WITH " + ATTEMPTS_CTE.strip() + """
+, named AS (
+  SELECT *, lower(city) || '_' || strftime(CAST(timezone('UTC', requested_at) AS DATE), '%Y-%m-%d') || '.json' AS file_name,
+         CAST(timezone('UTC', requested_at) AS DATE) AS fetch_date
+  FROM att WHERE ok AND city IS NOT NULL),
+files AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY requested_at DESC, response_id DESC) AS rn
+    FROM named) WHERE rn = 1)
+"""
+
+EXTRACT_JOB_SQL = LANDED_CTE + """
+SELECT file_name, fetch_date, city, country, response_id, run_id,
+       CAST(coalesce(json_array_length(body, '$.hourly.time'), 0) AS INTEGER) AS hours
+FROM files
+"""
+
+_TRANSFORM_ROWS = LANDED_CTE + """
+, checked AS (
+  SELECT *,
+    CASE
+      WHEN json_type(body, '$.hourly') IS DISTINCT FROM 'OBJECT'
+        OR coalesce(json_type(body, '$.latitude'), 'NULL') = 'NULL'
+        OR coalesce(json_type(body, '$.longitude'), 'NULL') = 'NULL'
+        OR json_type(body, '$.hourly.time') IS DISTINCT FROM 'ARRAY'
+        OR json_type(body, '$.hourly.temperature_2m') IS DISTINCT FROM 'ARRAY'
+        OR json_type(body, '$.hourly.wind_speed_10m') IS DISTINCT FROM 'ARRAY'
+        OR json_type(body, '$.hourly.precipitation') IS DISTINCT FROM 'ARRAY' THEN 'missing_field'
+      WHEN coalesce(json_array_length(body, '$.hourly.temperature_2m') <> json_array_length(body, '$.hourly.time'), false)
+        OR coalesce(json_array_length(body, '$.hourly.relative_humidity_2m') <> json_array_length(body, '$.hourly.time'), false)
+        OR coalesce(json_array_length(body, '$.hourly.precipitation') <> json_array_length(body, '$.hourly.time'), false)
+        OR coalesce(json_array_length(body, '$.hourly.wind_speed_10m') <> json_array_length(body, '$.hourly.time'), false)
+        OR coalesce(json_array_length(body, '$.hourly.pressure_msl') <> json_array_length(body, '$.hourly.time'), false)
+        OR coalesce(json_array_length(body, '$.hourly.cloud_cover') <> json_array_length(body, '$.hourly.time'), false)
+        THEN 'ragged_arrays'
+      WHEN len(list_filter(CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]),
+             lambda t: t IS NULL OR NOT regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
+                  OR try_strptime(t, '%Y-%m-%dT%H:%M') IS NULL)) > 0 THEN 'bad_time'
+    END AS reason
+  FROM files),
+pos AS (SELECT c.*, unnest(range(CAST(json_array_length(body, '$.hourly.time') AS BIGINT))) AS position
+        FROM checked c WHERE reason IS NULL),
+flat AS (
+  SELECT file_name, CAST(position AS INTEGER) AS position, requested_at, response_id, city, country,
+       CAST(json_extract_string(body, '$.latitude') AS DOUBLE) AS latitude,
+       CAST(json_extract_string(body, '$.longitude') AS DOUBLE) AS longitude,
+       CAST(json_extract_string(body, '$.elevation') AS DOUBLE) AS elevation,
+       CAST(strptime(json_extract_string(body, '$.hourly.time[' || position || ']'), '%Y-%m-%dT%H:%M') AS TIMESTAMP) AS time,
+       CAST(json_extract_string(body, '$.hourly.temperature_2m[' || position || ']') AS DOUBLE) AS t,
+       CAST(json_extract_string(body, '$.hourly.relative_humidity_2m[' || position || ']') AS DOUBLE) AS rh,
+       CAST(json_extract_string(body, '$.hourly.precipitation[' || position || ']') AS DOUBLE) AS p,
+       CAST(json_extract_string(body, '$.hourly.wind_speed_10m[' || position || ']') AS DOUBLE) AS w,
+       CAST(json_extract_string(body, '$.hourly.pressure_msl[' || position || ']') AS DOUBLE) AS pr,
+       CAST(json_extract_string(body, '$.hourly.cloud_cover[' || position || ']') AS DOUBLE) AS cc
+  FROM pos),
+rows AS (
+  SELECT file_name, position, requested_at, response_id, city, country, latitude, longitude, elevation, time,
+         CAST(time AS DATE) AS date, CAST(hour(time) AS INTEGER) AS hour, dayname(time) AS day_of_week,
+         CAST(month(time) AS INTEGER) AS month, CAST(year(time) AS INTEGER) AS year,
+         hour(time) BETWEEN 6 AND 21 AS is_daytime,
+         t AS temperature_celsius, (t * 9 / 5) + 32 AS temperature_fahrenheit, rh AS humidity_percent,
+         p AS precipitation_mm,
+         CASE WHEN p > -0.1 AND p <= 0 THEN 'None' WHEN p > 0 AND p <= 2.5 THEN 'Light'
+              WHEN p > 2.5 AND p <= 7.5 THEN 'Moderate' WHEN p > 7.5 AND p <= 50 THEN 'Heavy'
+              WHEN p > 50 THEN 'Extreme' END AS precipitation_category,
+         w AS wind_speed_kmh,
+         CASE WHEN w > 0 AND w <= 5 THEN 'Calm' WHEN w > 5 AND w <= 20 THEN 'Light'
+              WHEN w > 20 AND w <= 40 THEN 'Moderate' WHEN w > 40 AND w <= 60 THEN 'Strong'
+              WHEN w > 60 THEN 'Storm' END AS wind_category,
+         pr AS pressure_hpa, cc AS cloud_cover_percent
+  FROM flat)
+"""
+
+TRANSFORM_JOB_SQL = _TRANSFORM_ROWS + "SELECT * EXCLUDE (requested_at, response_id) FROM rows"
+
+PAYLOAD_HISTORY_LOAD_SQL = _TRANSFORM_ROWS + """
+SELECT * EXCLUDE (requested_at, response_id, file_name, position, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY city, time ORDER BY requested_at, response_id, position) AS rn
+  FROM rows
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND time IS NOT NULL
+    AND length(city) <= 100 AND length(country) <= 100) WHERE rn = 1
+"""
