@@ -168,7 +168,12 @@ class HourlyStore:
         rejected = observed.filter(F.size("failed_rules") > 0)
         good = checked.filter(F.size("failed_rules") == 0).drop("failed_rules")
         winners = first_per_key(good, HOUR_KEYS, ARRIVAL_ORDER)
-        new = new_keys_only(winners, self.hourly(exclude=load_id).select(*HOUR_KEYS), HOUR_KEYS)
+        # Only the date partitions this batch touches can hold its keys, so
+        # the stored table is read for those dates alone (partition pruning);
+        # the list is bounded by the calendar span of the batch.
+        dates = [r.d for r in good.select(F.to_date("time").alias("d")).distinct().collect()]
+        stored = self.hourly(exclude=load_id).filter(F.col("date").isin(dates))
+        new = new_keys_only(winners, stored.select(*HOUR_KEYS), HOUR_KEYS)
         new_hourly = enrich(new, keep=LINEAGE_COLUMNS).withColumn("loaded_at", run_ts)
         # Observed below the range shuffle: its sampling pass must not count.
         clustered = clustered_by_date(new_hourly).observe(inserted_obs, F.count(F.lit(1)).alias("rows"))
