@@ -4,6 +4,7 @@ from skyledger.functions.columns import (
     bucketize,
     date_window,
     day_name,
+    exact_mean,
     fahrenheit,
     is_daytime,
     nan_to_null,
@@ -20,6 +21,7 @@ __all__ = [
     "bucketize",
     "date_window",
     "day_name",
+    "exact_mean",
     "fahrenheit",
     "is_daytime",
     "nan_to_null",

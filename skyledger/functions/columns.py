@@ -110,6 +110,16 @@ def round_half_away(c: str | Column, places: int = 2) -> Column:
     return F.round(_col(c).cast("decimal(38,9)"), places).cast("double")
 
 
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a double column that does not depend on summation order.
+
+    Values are summed as exact decimals (10 fractional digits) and only the
+    mean is turned back into a double, so equal true means compare equal
+    however the rows were partitioned. Ranks and thresholds use it.
+    """
+    return F.avg(_col(c).cast("decimal(38,10)")).cast("double")
+
+
 def utc_date(instant: str | Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     days = F.floor(F.unix_micros(_col(instant)) / F.lit(86_400_000_000))

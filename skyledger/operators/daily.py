@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions import exact_mean
+
 DAILY_KEYS = ["city", "country", "date"]
 
 
@@ -14,11 +16,12 @@ def daily_summary(hourly: DataFrame, keys: Sequence[str] = DAILY_KEYS) -> DataFr
     """Eleven daily measures per (city, country, date) in one aggregation pass.
 
     NULL readings are skipped; a measure without values is NULL; nothing is
-    rounded. Day and night means use the ``is_daytime`` flag.
+    rounded. Day and night means use the ``is_daytime`` flag. The mean
+    temperature, which ranks and anomaly flags compare, is an exact mean.
     """
     t = F.col("temperature_celsius")
     return hourly.groupBy(*keys).agg(
-        F.avg(t).alias("avg_temperature"),
+        exact_mean(t).alias("avg_temperature"),
         F.min(t).alias("min_temperature"),
         F.max(t).alias("max_temperature"),
         F.avg("humidity_percent").alias("avg_humidity"),
@@ -34,9 +37,7 @@ def daily_summary(hourly: DataFrame, keys: Sequence[str] = DAILY_KEYS) -> DataFr
 
 def daily_mean(hourly: DataFrame, keys: Sequence[str] = DAILY_KEYS) -> DataFrame:
     """Mean temperature per (city, country, date) straight from hourly rows."""
-    return hourly.groupBy(*keys).agg(
-        F.avg("temperature_celsius").alias("avg_temperature")
-    )
+    return hourly.groupBy(*keys).agg(exact_mean("temperature_celsius").alias("avg_temperature"))
 
 
 def daily_keys(hourly: DataFrame, keys: Sequence[str] = DAILY_KEYS) -> DataFrame:

@@ -56,7 +56,8 @@ hourly AS (
   FROM firsts),
 daily AS (
   SELECT city, country, date,
-         avg(temperature_celsius) AS avg_temperature, min(temperature_celsius) AS min_temperature,
+         CAST(avg(CAST(temperature_celsius AS DECIMAL(38, 10))) AS DOUBLE) AS avg_temperature,
+         min(temperature_celsius) AS min_temperature,
          max(temperature_celsius) AS max_temperature, avg(humidity_percent) AS avg_humidity,
          sum(precipitation_mm) AS total_precipitation, avg(wind_speed_kmh) AS avg_wind_speed,
          max(wind_speed_kmh) AS max_wind_speed, avg(pressure_hpa) AS avg_pressure,
