@@ -41,20 +41,24 @@ def null_or_nan(c: str | Column, numeric: bool = True) -> Column:
 
 
 def bucketize(
-    c: str | Column, edges: Sequence[float], labels: Sequence[str]
+    c: str | Column,
+    edges: Sequence[float],
+    labels: Sequence[str],
+    include_lowest: bool = False,
 ) -> Column:
     """Label a value by half-open classes (edges[i], edges[i+1]].
 
-    Values at or below the first edge, above the last one, and NULLs get NULL.
-    ``ml.feature.Bucketizer`` closes the other side, so a ``when`` chain is
-    used instead.
+    Values at or below the first edge, above the last one, NaN and NULLs get
+    NULL. With ``include_lowest`` the first class also takes the first edge
+    itself (so wind of exactly 0 is 'Calm'). ``ml.feature.Bucketizer``
+    closes the other side, so a ``when`` chain is used instead.
     """
     if len(edges) != len(labels) + 1:
         raise ValueError("need one more edge than labels")
     c = _col(c)
     expr = None
-    for lo, hi, label in zip(edges[:-1], edges[1:], labels):
-        cond = c > F.lit(lo)
+    for i, (lo, hi, label) in enumerate(zip(edges[:-1], edges[1:], labels)):
+        cond = (c >= F.lit(lo)) if (include_lowest and i == 0) else (c > F.lit(lo))
         if hi != float("inf"):
             cond = cond & (c <= F.lit(hi))
         else:
@@ -63,12 +67,12 @@ def bucketize(
     return expr
 
 
-def wind_category(c: str | Column) -> Column:
-    return bucketize(c, WIND_EDGES, WIND_LABELS)
+def wind_category(c: str | Column, include_lowest: bool = False) -> Column:
+    return bucketize(c, WIND_EDGES, WIND_LABELS, include_lowest)
 
 
-def precipitation_category(c: str | Column) -> Column:
-    return bucketize(c, PRECIPITATION_EDGES, PRECIPITATION_LABELS)
+def precipitation_category(c: str | Column, include_lowest: bool = False) -> Column:
+    return bucketize(c, PRECIPITATION_EDGES, PRECIPITATION_LABELS, include_lowest)
 
 
 def fahrenheit(celsius: str | Column) -> Column:

@@ -201,3 +201,9 @@ def test_global_position_matches_sorting(spark):
     got = {r.city: r.position for r in R.global_position(df, [F.col("v").desc_nulls_last(), F.col("city")]).collect()}
     want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
     assert got == {c: i + 1 for i, (c, _) in enumerate(want)}
+
+
+def test_include_lowest_closes_the_first_class(spark):
+    df = spark.createDataFrame([(0.0,), (-0.1,), (5.0,)], "w double")
+    got = [r[0] for r in df.select(wind_category("w", include_lowest=True)).collect()]
+    assert got == ["Calm", None, "Calm"]
