@@ -73,7 +73,7 @@ def quality_gate(hourly: DataFrame, daily: DataFrame) -> DataFrame:
 
     Checks run in that order and the first empty one fails the run. The
     counts are computed on executors; only the three numbers reach the
-    driver to decide.
+    Spark driver to decide.
     """
     h = hourly.agg(
         F.count(F.lit(1)).alias("hourly_rows"), F.count_distinct("city").alias("cities")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the fetch and payload queries, as test oracles.
+"""Expected-result SQL (DuckDB dialect) for the fetch and payload queries, as test oracles.
 
 DuckDB's own JSON functions parse the bodies, independently of Spark's.
 """

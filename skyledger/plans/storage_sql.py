@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the storage queries, used as test oracles.
+"""Expected-result SQL (DuckDB dialect) for the storage queries, used as test oracles.
 
 ``computed_at`` holds the run time for merged rows, which no SQL can state,
 so tests compare every other column.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the weather queries, used as test oracles.
+"""Expected-result SQL (DuckDB dialect) for the weather queries, used as test oracles.
 
 Each constant states in plain SQL what the matching query in ``weather``
 returns, over views named after the tables (``observations``, ...). They

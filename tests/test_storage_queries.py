@@ -22,7 +22,7 @@ def upserted(spark):
     return folder, storage.upsert_daily_summary(spark, folder).cache()
 
 
-def test_upsert_matches_reference(upserted):
+def test_upsert_matches_expected_sql(upserted):
     folder, got = upserted
     want = _records(folder, S.UPSERT_DAILY_SUMMARY_SQL)
     cols = [c for c in got.columns if c != "computed_at"]

@@ -1,4 +1,4 @@
-"""Each weather query against its reference SQL, run by DuckDB on the same tables."""
+"""Each weather query against its expected-result SQL, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     from tests.conftest import data_root
 
     tables_dir = f"{data_root()}/{folder}"
