@@ -1,9 +1,11 @@
 """The load job: stored hourly tables plus the daily summary, merged by key.
 
-``daily_weather_summary`` is a Parquet table kept as numbered snapshots; an
-upsert writes the merged table as a new snapshot and then records it as
-current, so a reader never sees a half-written merge and the table being
-read is never overwritten in place.
+``daily_weather_summary`` is a Parquet table partitioned by month and
+written in epochs: an upsert rewrites only the months its updates touch,
+into a new epoch folder, and commits the epoch afterwards. Readers take each
+month from its newest committed epoch, so a reader never sees a half-written
+merge, the table being read is never overwritten in place, and a refresh of
+a few days costs a month's rows rather than the whole table.
 """
 
 from __future__ import annotations
@@ -13,65 +15,104 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from skyledger.session import path_exists
+from pyspark.sql import types as T
 
 from skyledger.operators.daily import daily_summary
 from skyledger.operators.feed import nan_as_null
 from skyledger.operators.keyed import upsert
 from skyledger.plans.hourly import HourlyStore
 from skyledger.schemas import DAILY_MEASURES, STORED_DAILY_COLUMNS
+from skyledger.session import list_dirs, path_exists
 
 SUMMARY_KEYS = ["city", "date"]
-DAILY_SCHEMA_DDL = (
-    "city string, country string, date date, "
-    + ", ".join(f"{m} double" for m in DAILY_MEASURES)
-    + ", computed_at timestamp_ntz"
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("date", T.DateType()),
+    ]
+    + [T.StructField(m, T.DoubleType()) for m in DAILY_MEASURES]
+    + [T.StructField("computed_at", T.TimestampNTZType())]
 )
 
 
+def month_of(date: Column) -> Column:
+    return F.date_format(date, "yyyy-MM")
+
+
 class DailyTable:
-    """The daily summary table as numbered snapshots under one folder."""
+    """The daily summary table: month partitions written in committed epochs."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.pointer = f"{self.root}/_current"
+        self.commits = f"{self.root}/_epochs"
+
+    def committed_epochs(self) -> list[int]:
+        if not path_exists(self.spark, self.commits):
+            return []
+        rows = self.spark.read.schema("epoch int").json(self.commits).collect()
+        return sorted({r.epoch for r in rows})
 
     def version(self) -> int:
-        if not path_exists(self.spark, self.pointer):
-            return -1
-        rows = self.spark.read.schema("version int").json(self.pointer).collect()
-        return max((r.version for r in rows), default=-1)
+        return max(self.committed_epochs(), default=-1)
 
     def exists(self) -> bool:
         return self.version() >= 0
 
-    def read(self) -> DataFrame:
-        v = self.version()
-        if v < 0:
-            return self.spark.createDataFrame([], DAILY_SCHEMA_DDL)
-        return self.spark.read.schema(DAILY_SCHEMA_DDL).parquet(f"{self.root}/v={v}")
-
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next snapshot, then make it current."""
-        v = self.version() + 1
-        # Clustered by (date, city) rather than split into one folder per
-        # date: the summary is small next to the hourly table, and Parquet
-        # row-group statistics still let date filters skip most files.
-        df.select(*STORED_DAILY_COLUMNS).repartitionByRange("date", "city").sortWithinPartitions(
-            "date", "city"
-        ).write.mode("overwrite").parquet(
-            f"{self.root}/v={v}"
+    def layout(self) -> dict[str, int]:
+        """Newest committed epoch holding each month, from a folder listing."""
+        newest: dict[str, int] = {}
+        for e in self.committed_epochs():
+            for name in list_dirs(self.spark, f"{self.root}/epoch={e}"):
+                if name.startswith("month="):
+                    newest[name[len("month="):]] = e
+        return newest
+
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        """Current rows, optionally of some months only (partition-pruned)."""
+        layout = self.layout()
+        if months is not None:
+            layout = {m: e for m, e in layout.items() if m in set(months)}
+        if not layout:
+            return self.spark.createDataFrame([], DAILY_SCHEMA)
+        by_epoch: dict[int, list[str]] = {}
+        for m, e in layout.items():
+            by_epoch.setdefault(e, []).append(m)
+        wanted = None
+        for e, ms in by_epoch.items():
+            cond = (F.col("epoch") == e) & F.col("month").isin(ms)
+            wanted = cond if wanted is None else wanted | cond
+        schema = T.StructType(
+            list(DAILY_SCHEMA.fields)
+            + [T.StructField("epoch", T.IntegerType()), T.StructField("month", T.StringType())]
         )
-        self.spark.createDataFrame([(v,)], "version int").coalesce(1).write.mode(
-            "overwrite"
-        ).json(self.pointer)
-        return v
+        df = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
+        return df.filter(wanted).select(*STORED_DAILY_COLUMNS)
+
+    def write_months(self, rows: DataFrame) -> int:
+        """Write whole months of rows as the next epoch, then commit it.
+
+        Every month present in ``rows`` replaces that month; months absent
+        keep their earlier rows.
+        """
+        e = self.version() + 1
+        (
+            rows.select(*STORED_DAILY_COLUMNS)
+            .withColumn("month", month_of(F.col("date")))
+            .repartitionByRange("month", "date", "city")
+            .sortWithinPartitions("date", "city")
+            .write.mode("overwrite")
+            .partitionBy("month")
+            .parquet(f"{self.root}/epoch={e}")
+        )
+        self.spark.createDataFrame([(e,)], "epoch int").coalesce(1).write.mode("append").json(self.commits)
+        return e
 
     def ensure(self, initial: DataFrame | None = None) -> None:
         """Create the table if absent, seeded with ``initial`` rows."""
         if not self.exists():
-            self.write(initial if initial is not None else self.read())
+            self.write_months(initial if initial is not None else self.spark.createDataFrame([], DAILY_SCHEMA))
 
 
 def single_country_updates(updates: DataFrame, keys: list[str] = SUMMARY_KEYS) -> tuple[DataFrame, DataFrame]:
@@ -123,16 +164,26 @@ def merge_daily(target: DataFrame, updates: DataFrame, run_ts: Column) -> tuple[
 
 
 def upsert_daily(table: DailyTable, updates: DataFrame, run_ts: Column | None = None) -> MergeResult:
-    """Merge updates into the daily table and write the result as a snapshot."""
+    """Merge updates into the daily table, rewriting only the months they touch.
+
+    Stored rows of those months are read (partition-pruned), merged with the
+    accepted updates, staged once to count the changes, and written as the
+    next epoch. The list of touched months is bounded by the calendar.
+    """
     run_ts = run_ts if run_ts is not None else F.localtimestamp()
-    merged, rejected = merge_daily(table.read(), updates, run_ts)
-    v_before = table.version()
-    staged = f"{table.root}/_staged_merge_{v_before + 1}"
+    accepted, rejected = single_country_updates(updates)
+    months = [r.m for r in accepted.select(month_of(F.col("date")).alias("m")).distinct().collect()]
+    target = table.read(months)
+    merged = upsert(
+        stored_daily_rows(target), accepted, SUMMARY_KEYS,
+        replace=DAILY_MEASURES, keep=["country"], stamp="computed_at", stamp_value=run_ts,
+    )
+    staged = f"{table.root}/_staged_merge_{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").parquet(staged)
     staged_df = table.spark.read.parquet(staged)
-    counts = staged_df.groupBy("_change").count().collect()
-    by = {r["_change"]: r["count"] for r in counts}
-    table.write(staged_df.drop("_change"))
+    by = {r["_change"]: r["count"] for r in staged_df.groupBy("_change").count().collect()}
+    if months:
+        table.write_months(staged_df.drop("_change"))
     return MergeResult(table.read(), by.get("inserted", 0), by.get("updated", 0), rejected)
 
 

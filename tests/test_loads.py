@@ -182,3 +182,26 @@ def test_stream_in_several_batches_with_restart(spark, feed, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     analytics = spark.read.parquet(sink.analytics_path)
     assert analytics.count() == want.count()
+
+
+def test_upsert_rewrites_only_touched_months(spark):
+    from skyledger.schemas import DAILY_MEASURES
+
+    table = DailyTable(spark, _root(spark, "months"))
+    ddl = "city string, country string, date date, " + ", ".join(f"{m} double" for m in DAILY_MEASURES)
+    stamp = dt.datetime(2026, 1, 1)
+    seed = spark.createDataFrame(
+        [("A", "X", dt.date(2026, m, 1)) + (float(m),) * 11 + (stamp,) for m in (1, 2, 3)],
+        ddl + ", computed_at timestamp_ntz",
+    )
+    table.ensure(seed)
+    assert table.layout() == {"2026-01": 0, "2026-02": 0, "2026-03": 0}
+    updates = spark.createDataFrame([("A", "Y", dt.date(2026, 2, 1)) + (9.0,) * 11,
+                                     ("B", "Z", dt.date(2026, 2, 2)) + (8.0,) * 11], ddl)
+    result = upsert_daily(table, updates)
+    assert (result.inserted, result.updated) == (1, 1)
+    assert table.layout() == {"2026-01": 0, "2026-02": 1, "2026-03": 0}
+    rows = {(r.city, r.date): r for r in table.read().collect()}
+    assert len(rows) == 4
+    assert rows[("A", dt.date(2026, 2, 1))].country == "X" and rows[("A", dt.date(2026, 2, 1))].avg_temperature == 9.0
+    assert rows[("A", dt.date(2026, 1, 1))].computed_at == stamp
