@@ -122,3 +122,22 @@ def hourly_coverage(hourly: DataFrame) -> DataFrame:
         F.min("hour").alias("first_hour"),
         F.max("hour").alias("last_hour"),
     ).withColumn("complete", F.col("hours") == 24)
+
+
+def delivery_lag(feed: DataFrame) -> DataFrame:
+    """Per delivery batch: rows, distinct hours, the newest hour and how far behind it is.
+
+    ``lag_days`` is the batch date minus the date of the newest hour the batch
+    carried; a growing lag means the feed is falling behind. ``late_rows``
+    counts rows more than seven days older than their batch. One partially
+    aggregated pass per batch date; the distinct-hour count is the only
+    grouped distinct.
+    """
+    day = F.to_date("time")
+    return feed.groupBy("batch_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("city", "time").alias("hours"),
+        F.max("time").alias("newest_hour"),
+        F.datediff(F.col("batch_date"), F.max(day)).alias("lag_days"),
+        F.count_if(F.datediff(F.col("batch_date"), day) > 7).alias("late_rows"),
+    )

@@ -180,6 +180,11 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.null_profile(read_observations(spark, tables_dir))
 
 
+def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far behind real time each delivery batch of the feed runs."""
+    return Q.delivery_lag(read_observations(spark, tables_dir))
+
+
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.constraint_violations(nan_as_null(read_observations(spark, tables_dir)))
 

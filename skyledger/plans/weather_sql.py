@@ -355,3 +355,10 @@ SELECT seq, batch_date, received_at, city, country, latitude, longitude, elevati
        temperature_2m, relative_humidity_2m, precipitation, wind_speed_10m, pressure_msl, cloud_cover
 FROM batch WHERE NOT EXISTS (SELECT 1 FROM tgt WHERE tgt.city = batch.city AND tgt.time = batch.time)
 """)
+
+FEED_DELIVERY_LAG_SQL = """
+SELECT batch_date, count(*) AS rows, count(DISTINCT (city, time)) FILTER (WHERE city IS NOT NULL AND time IS NOT NULL) AS hours,
+       max(time) AS newest_hour, CAST(batch_date - CAST(max(time) AS DATE) AS INTEGER) AS lag_days,
+       count(*) FILTER (WHERE batch_date - CAST(time AS DATE) > 7) AS late_rows
+FROM observations GROUP BY batch_date
+"""

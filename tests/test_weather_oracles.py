@@ -35,6 +35,7 @@ CASES = {
     "hourly_coverage": (weather.hourly_coverage, S.HOURLY_COVERAGE_SQL),
     "null_profile": (weather.null_profile, S.NULL_PROFILE_SQL),
     "constraint_violations": (weather.constraint_violations, S.CONSTRAINT_VIOLATIONS_SQL),
+    "feed_delivery_lag": (weather.feed_delivery_lag, S.FEED_DELIVERY_LAG_SQL),
     "dropped_revisions": (weather.dropped_revisions, S.DROPPED_REVISIONS_SQL),
     "late_arrivals": (weather.late_arrivals, S.LATE_ARRIVALS_SQL),
     "repeated_wall_clock_hours": (weather.repeated_wall_clock_hours, S.REPEATED_WALL_CLOCK_HOURS_SQL),
