@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,21 +90,29 @@ class DailyTable:
         df = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
         return df.filter(wanted).select(*STORED_DAILY_COLUMNS)
 
-    def write_months(self, rows: DataFrame) -> int:
+    def write_months(self, rows: DataFrame, changes: Observation | None = None) -> int:
         """Write whole months of rows as the next epoch, then commit it.
 
         Every month present in ``rows`` replaces that month; months absent
-        keep their earlier rows.
+        keep their earlier rows. When ``rows`` carries a ``_change`` column,
+        its inserted and updated counts are observed into ``changes`` during
+        the write (below the range shuffle, whose sampling pass must not
+        count) and the column is not stored.
         """
         e = self.version() + 1
-        (
-            rows.select(*STORED_DAILY_COLUMNS)
-            .withColumn("month", month_of(F.col("date")))
+        ranged = (
+            rows.withColumn("month", month_of(F.col("date")))
             .repartitionByRange("month", "date", "city")
             .sortWithinPartitions("date", "city")
-            .write.mode("overwrite")
-            .partitionBy("month")
-            .parquet(f"{self.root}/epoch={e}")
+        )
+        if changes is not None:
+            ranged = ranged.observe(
+                changes,
+                F.count_if(F.col("_change") == "inserted").alias("inserted"),
+                F.count_if(F.col("_change") == "updated").alias("updated"),
+            )
+        ranged.select(*STORED_DAILY_COLUMNS, "month").write.mode("overwrite").partitionBy("month").parquet(
+            f"{self.root}/epoch={e}"
         )
         self.spark.createDataFrame([(e,)], "epoch int").coalesce(1).write.mode("append").json(self.commits)
         return e
@@ -167,8 +175,9 @@ def upsert_daily(table: DailyTable, updates: DataFrame, run_ts: Column | None =
     """Merge updates into the daily table, rewriting only the months they touch.
 
     Stored rows of those months are read (partition-pruned), merged with the
-    accepted updates, staged once to count the changes, and written as the
-    next epoch. The list of touched months is bounded by the calendar.
+    accepted updates and written once as the next epoch, counting inserted
+    and updated keys during the write. The list of touched months is bounded
+    by the calendar.
     """
     run_ts = run_ts if run_ts is not None else F.localtimestamp()
     accepted, rejected = single_country_updates(updates)
@@ -178,12 +187,11 @@ def upsert_daily(table: DailyTable, updates: DataFrame, run_ts: Column | None =
         stored_daily_rows(target), accepted, SUMMARY_KEYS,
         replace=DAILY_MEASURES, keep=["country"], stamp="computed_at", stamp_value=run_ts,
     )
-    staged = f"{table.root}/_staged_merge_{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").parquet(staged)
-    staged_df = table.spark.read.parquet(staged)
-    by = {r["_change"]: r["count"] for r in staged_df.groupBy("_change").count().collect()}
-    if months:
-        table.write_months(staged_df.drop("_change"))
+    if not months:
+        return MergeResult(table.read(), 0, 0, rejected)
+    changes = Observation(f"merge_{uuid.uuid4().hex[:8]}")
+    table.write_months(merged, changes)
+    by = changes.get
     return MergeResult(table.read(), by.get("inserted", 0), by.get("updated", 0), rejected)
 
 
