@@ -10,18 +10,18 @@ again: it overwrites its own folder, so no key is stored twice.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from skyledger.session import path_exists
+from pyspark.sql import types as T
 
 from skyledger.operators.enrich import enrich, raw_projection
 from skyledger.operators.feed import accepted_rows, nan_as_null
 from skyledger.operators.keyed import first_per_key, new_keys_only
 from skyledger.operators.quality import rule_failures
-from skyledger.schemas import HOURLY_COLUMNS, RAW_WEATHER_COLUMNS
+from skyledger.schemas import HOURLY_COLUMNS, HOURLY_SCHEMA, OBSERVATION_SCHEMA, RAW_WEATHER_COLUMNS
+from skyledger.session import path_exists
 
 HOUR_KEYS = ["city", "time"]
 ARRIVAL_ORDER = ["batch_date", "received_at", "seq"]
@@ -91,9 +91,7 @@ class HourlyStore:
     HOURLY_STORED = LINEAGE_COLUMNS + HOURLY_COLUMNS + ["loaded_at"]
 
     def _stored_schema(self, columns: list[str]):
-        schema = enrich_schema_for(self.spark, columns)
-        from pyspark.sql import types as T
-
+        schema = stored_schema(columns)
         return T.StructType(list(schema.fields) + [T.StructField("load_id", T.StringType())])
 
     def _scan(self, path: str, columns: list[str]) -> DataFrame:
@@ -106,7 +104,7 @@ class HourlyStore:
     def _read(self, path: str, columns: list[str], exclude: str | None = None) -> DataFrame:
         ids = [i for i in self.committed_ids() if i != exclude]
         if not ids:
-            return self.spark.createDataFrame([], enrich_schema_for(self.spark, columns))
+            return self.spark.createDataFrame([], stored_schema(columns))
         return self._scan(path, columns).filter(F.col("load_id").isin(ids)).select(*columns)
 
     def hourly_of(self, load_id: str) -> DataFrame:
@@ -216,10 +214,8 @@ def clustered_by_date(df: DataFrame) -> DataFrame:
     return df.repartitionByRange("date", "city")
 
 
-def enrich_schema_for(spark: SparkSession, columns: list[str]):
-    from skyledger.schemas import HOURLY_SCHEMA, OBSERVATION_SCHEMA
-    from pyspark.sql import types as T
-
+def stored_schema(columns: list[str]) -> T.StructType:
+    """Declared types of stored hourly or raw columns, in the order given."""
     fields = {f.name: f for f in list(HOURLY_SCHEMA.fields) + list(OBSERVATION_SCHEMA.fields)}
     fields["loaded_at"] = T.StructField("loaded_at", T.TimestampNTZType())
     fields["ingested_at"] = T.StructField("ingested_at", T.TimestampNTZType())
@@ -262,9 +258,3 @@ def load_feed(
         load_id = f"{lo:%Y%m%d}-{hi:%Y%m%d}"
         results.append(store.write_load(batch, load_id))
     return results
-
-
-def new_store(spark: SparkSession, root: str | None = None) -> HourlyStore:
-    from skyledger.session import new_workspace
-
-    return HourlyStore(spark, root or new_workspace(spark, f"hourly-{uuid.uuid4().hex[:6]}"))
