@@ -48,14 +48,19 @@ class DailyTable:
         self.root = root.rstrip("/")
         self.commits = f"{self.root}/_epochs"
 
-    def committed_epochs(self) -> list[int]:
+    def _commit_log(self) -> list:
         if not path_exists(self.spark, self.commits):
             return []
-        rows = self.spark.read.schema("epoch int").json(self.commits).collect()
-        return sorted({r.epoch for r in rows})
+        return self.spark.read.schema("epoch int, full boolean").json(self.commits).collect()
+
+    def committed_epochs(self) -> list[int]:
+        """Committed epochs from the newest full one on; older ones are superseded."""
+        log = self._commit_log()
+        base = max((r.epoch for r in log if r.full), default=0)
+        return sorted({r.epoch for r in log if r.epoch >= base})
 
     def version(self) -> int:
-        return max(self.committed_epochs(), default=-1)
+        return max((r.epoch for r in self._commit_log()), default=-1)
 
     def exists(self) -> bool:
         return self.version() >= 0
@@ -90,11 +95,13 @@ class DailyTable:
         df = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
         return df.filter(wanted).select(*STORED_DAILY_COLUMNS)
 
-    def write_months(self, rows: DataFrame, changes: Observation | None = None) -> int:
+    def write_months(self, rows: DataFrame, changes: Observation | None = None, full: bool = False) -> int:
         """Write whole months of rows as the next epoch, then commit it.
 
         Every month present in ``rows`` replaces that month; months absent
-        keep their earlier rows. When ``rows`` carries a ``_change`` column,
+        keep their earlier rows, unless ``full`` marks the epoch as holding
+        the whole table, after which older epochs are no longer read. When
+        ``rows`` carries a ``_change`` column,
         its inserted and updated counts are observed into ``changes`` during
         the write (below the range shuffle, whose sampling pass must not
         count) and the column is not stored.
@@ -114,13 +121,24 @@ class DailyTable:
         ranged.select(*STORED_DAILY_COLUMNS, "month").write.mode("overwrite").partitionBy("month").parquet(
             f"{self.root}/epoch={e}"
         )
-        self.spark.createDataFrame([(e,)], "epoch int").coalesce(1).write.mode("append").json(self.commits)
+        self.spark.createDataFrame([(e, full)], "epoch int, full boolean").coalesce(1).write.mode(
+            "append"
+        ).json(self.commits)
         return e
 
     def ensure(self, initial: DataFrame | None = None) -> None:
         """Create the table if absent, seeded with ``initial`` rows."""
         if not self.exists():
-            self.write_months(initial if initial is not None else self.spark.createDataFrame([], DAILY_SCHEMA))
+            rows = initial if initial is not None else self.spark.createDataFrame([], DAILY_SCHEMA)
+            self.write_months(rows, full=True)
+
+    def compact(self) -> int:
+        """Rewrite the current table as one full epoch.
+
+        Readers then list only that epoch and later ones; the folders of
+        older epochs are left in place for the operator to remove.
+        """
+        return self.write_months(self.read(), full=True)
 
 
 def single_country_updates(updates: DataFrame, keys: list[str] = SUMMARY_KEYS) -> tuple[DataFrame, DataFrame]:

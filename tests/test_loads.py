@@ -205,3 +205,13 @@ def test_upsert_rewrites_only_touched_months(spark):
     assert len(rows) == 4
     assert rows[("A", dt.date(2026, 2, 1))].country == "X" and rows[("A", dt.date(2026, 2, 1))].avg_temperature == 9.0
     assert rows[("A", dt.date(2026, 1, 1))].computed_at == stamp
+
+
+def test_compaction_keeps_the_table(spark, feed):
+    table = DailyTable(spark, _root(spark, "compact"))
+    table.ensure()
+    upsert_daily(table, D.daily_summary(stored_hours(feed)))
+    before = sorted(map(tuple, table.read().collect()))
+    e = table.compact()
+    assert table.committed_epochs() == [e]
+    assert sorted(map(tuple, table.read().collect())) == before
