@@ -145,7 +145,11 @@ def jdbc_analytics_roundtrip(spark: SparkSession, tables_dir: str, partitions: i
     """
     url = f"jdbc:derby:memory:skyledger_{uuid.uuid4().hex[:8]};create=true"
     hourly = stored_hours(read_observations(spark, tables_dir), ["temperature_2m"])
-    staged = f"{new_workspace(spark, 'jdbc_analytics_roundtrip')}/analytics"
+    root = new_workspace(spark, "jdbc_analytics_roundtrip")
+    staged = f"{root}/analytics"
+    if root.startswith(("file:", "/")):
+        # The embedded database logs to the working directory unless told otherwise.
+        spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{root.removeprefix('file:')}.derby.log")
     write_city_analytics(analytics_rows(D.daily_mean(hourly)), staged)
     rows = spark.read.parquet(staged)
     jdbc.overwrite_table(rows, url, "spark_city_analytics")
