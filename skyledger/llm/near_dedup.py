@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.batches import parts
 from skyledger.llm.components import connected_components
 from skyledger.llm.storage import stored
 from skyledger.llm.words import GOLDEN, encode, hash_words, mix, window_hashes
@@ -88,33 +89,18 @@ def band_keys(sigs: np.ndarray, rows: int = BAND_ROWS) -> np.ndarray:
     return mix(out)
 
 
-def _slices(texts: pd.Series, most: int = 2_000_000) -> Iterator[slice]:
-    """Row ranges of about `most` characters, so that working arrays stay small."""
-    size, first = 0, 0
-    for k, n in enumerate(texts.str.len().fillna(0).astype(int)):
-        if size and size + n > most:
-            yield slice(first, k)
-            size, first = 0, k
-        size += n
-    if first < len(texts):
-        yield slice(first, len(texts))
-
-
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for part in _slices(batch["text"]):
-            rows = batch.iloc[part]
-            sets = shingle_sets(rows["text"].tolist())
-            full = [s for s in sets if len(s)]
-            keys = iter(band_keys(signatures(full)).view(np.int64))
-            total = np.array([[s.sum(dtype=np.uint64), mix(s + GOLDEN).sum(dtype=np.uint64)] for s in sets])
-            yield pd.DataFrame({
-                "node": rows["node"].to_numpy(),
-                "n_shingles": [len(s) for s in sets],
-                "set_a": total[:, 0].view(np.int64) if len(total) else [],
-                "set_b": total[:, 1].astype(np.uint64).view(np.int64) if len(total) else [],
-                "bands": [next(keys) if len(s) else None for s in sets],
-            })
+    for rows in parts(batches):
+        sets = shingle_sets(rows["text"].tolist())
+        keys = iter(band_keys(signatures([s for s in sets if len(s)])).view(np.int64))
+        sums = np.array([(s.sum(), mix(s + GOLDEN).sum()) for s in sets], np.uint64).view(np.int64)
+        yield pd.DataFrame({
+            "node": rows["node"].to_numpy(),
+            "n_shingles": [len(s) for s in sets],
+            "set_a": sums[:, 0],
+            "set_b": sums[:, 1],
+            "bands": [next(keys) if len(s) else None for s in sets],
+        })
 
 
 def similar_forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
