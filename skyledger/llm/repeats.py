@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.llm.batches import parts
 from skyledger.llm.storage import stored
@@ -173,22 +174,23 @@ def _remove(window: int) -> Callable:
                 words.append(len(found))
                 removed.append(int(gone.sum()))
                 texts.append(kept.decode("utf-8", "surrogatepass").rstrip(" \t\n\v\f\r"))
-            yield pd.DataFrame({"id": rows["id"], "text": texts, "n_words": words, "n_removed": removed})
+            yield rows.drop(columns="starts").assign(text=texts, n_words=words, n_removed=removed)
 
     return remove
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35, others: tuple[str, ...] = ()) -> DataFrame:
     """Texts without the passages of `window` words or more that occur more than once.
 
-    Returns for every row `id`, `text`, `n_words` and `n_removed`. Each word goes
+    Returns for every row `id`, `text`, `n_words`, `n_removed` and the columns named
+    in `others`, which must have other names than these. Each word goes
     that lies in a window whose words also start anywhere else in the corpus, in
     the same text or another; all copies go, the first too. Kept words keep the
     white space after them. Texts with fewer words, empty ones and nulls stay as
     they are. Rows that repeat are passages that repeat.
     """
     work = new_workspace(spark, "repeats")
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), *others)
     source = source.withColumn("row", F.xxhash64("id", "text"))
     prefix = stored(source.select("row", "text").mapInPandas(_count_prefixes(window), "row long, prefix long, times long"), f"{work}/prefixes")
     shared = prefix.groupBy("prefix").agg(F.sum("times").alias("n")).where("n > 1").select("prefix")
@@ -199,9 +201,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     )
     trees = leaves.where("prefix is not null").repartition("prefix").sortWithinPartitions("prefix").mapInPandas(_subtrees, _FOUND)
     found = trees.union(leaves.where("prefix is null")).groupBy("row").agg(F.collect_list("starts").alias("starts"))
-    return source.join(found, "row", "left").select("id", "text", "starts").mapInPandas(
-        _remove(window), "id long, text string, n_words long, n_removed long"
-    )
+    kept = source.select("id", "text", *others)
+    schema = T.StructType([*kept.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
+    return source.join(found, "row", "left").select(*kept.columns, "starts").mapInPandas(_remove(window), schema)
 
 
 def without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
