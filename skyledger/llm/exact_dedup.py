@@ -19,8 +19,11 @@ from skyledger.llm.storage import stored
 from skyledger.session import new_workspace
 from skyledger.sources.tables import read_table
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without room set aside for logs: there are many small stores, one for each partition.
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -34,8 +37,9 @@ def keep_latest(spark: SparkSession, arrivals: str, schema: str, state: str) ->
     state it has. Each batch appends the digests that it touched, and the last
     entry of a digest counts; a batch that is written again replaces itself.
     """
-    before = spark.conf.get(_STORE, None)
-    spark.conf.set(_STORE, _ON_DISK)
+    before = {k: spark.conf.get(k, None) for k in _STATE}
+    for k, v in _STATE.items():
+        spark.conf.set(k, v)
     try:
         stream = spark.readStream.schema(schema).parquet(arrivals)
         held = stream.groupBy("digest").agg(F.max(F.struct("id", "place")).alias("keep"), F.count("*").alias("group_size"))
@@ -46,10 +50,8 @@ def keep_latest(spark: SparkSession, arrivals: str, schema: str, state: str) ->
         query = held.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", f"{state}/log").trigger(availableNow=True).start()
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(_STORE)
-        else:
-            spark.conf.set(_STORE, before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     entries = spark.read.schema("digest string, keep struct<id: bigint, place: bigint>, group_size long, batch int").parquet(f"{state}/kept")
     latest = entries.groupBy("digest").agg(F.max(F.struct("batch", "group_size", "keep")).alias("last"))
     return latest.select("digest", F.col("last.keep.id").alias("keep_id"), F.col("last.keep.place").alias("keep_place"), F.col("last.group_size"))
