@@ -24,11 +24,6 @@ def first_per_key(
     full key, so one hot place spreads over all its hours.
     """
     keys, order_by = list(keys), list(order_by)
-    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
-        # Fewer input splits than cores (e.g. one large row group): shuffle by
-        # key first so the per-key work runs on every core. With many splits
-        # the map-side partial aggregate is the better plan and is kept.
-        df = df.repartition(*keys)
     rest = [c for c in df.columns if c not in keys and c not in order_by]
     winner = F.min(F.struct(*order_by, *rest)).alias("_first")
     picked = df.groupBy(*keys).agg(winner)

@@ -54,52 +54,28 @@ def correlation_matrix(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     ``columns`` maps a label to a column name. Each pair uses only rows where
     both values are present; a pair with fewer than two rows or a zero
-    variance gives NULL instead of an error. Every row is unfolded into its
-    distinct pairs and aggregated by pair, so each task ships one partial
-    row per pair and the plan stays small however many columns there are.
-    ``covar_pop`` and ``var_pop`` use streaming updates, which stay accurate
-    for large offsets such as pressure, unlike raw moment sums.
+    variance gives NULL instead of an error. A column correlates with itself at
+    exactly 1.0. All pairs are aggregated over the same rows in one pass, and the
+    single row of moments is then unfolded into cells. ``covar_pop`` and
+    ``var_pop`` use streaming updates, which stay accurate for large offsets
+    such as pressure, unlike raw moment sums.
     """
-    labels = list(columns)
-    pairs = list(combinations_with_replacement(labels, 2))
-    unfolded = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(a).alias("a"),
-                        F.lit(b).alias("b"),
-                        F.col(columns[a]).cast("double").alias("x"),
-                        F.col(columns[b]).cast("double").alias("y"),
-                    )
-                    for a, b in pairs
-                ]
-            )
-        )
-    ).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    moments = unfolded.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_pop("x", "y").alias("c"),
-        F.var_pop("x").alias("vx"),
-        F.var_pop("y").alias("vy"),
-    )
-    n, c, vx, vy = F.col("n"), F.col("c"), F.col("vx"), F.col("vy")
-    r = F.when((n >= 2) & (vx > 0) & (vy > 0), c / F.sqrt(vx * vy))
-    # (least/greatest skip NULLs, so only clamp a value that exists.)
-    r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-    per_pair = moments.select("a", "b", r.alias("corr"))
-    mirrored = per_pair.unionByName(
-        per_pair.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "corr")
-    )
-    # Every ordered pair appears, also one without a single complete row.
-    cells = df.sparkSession.createDataFrame(
-        [(a, b) for a in labels for b in labels], "row_measure string, col_measure string"
-    )
-    return cells.join(
-        mirrored.withColumnsRenamed({"a": "row_measure", "b": "col_measure"}),
-        ["row_measure", "col_measure"],
-        "left",
-    )
+    values = {label: F.col(column).cast("double") for label, column in columns.items()}
+    moments, cells = [], []
+    for (i, a), (j, b) in combinations_with_replacement(enumerate(values), 2):
+        x, y = F.when(values[b].isNotNull(), values[a]), F.when(values[a].isNotNull(), values[b])
+        n, vx, vy, c = (f"{kind}_{i}_{j}" for kind in ("n", "vx", "vy", "c"))
+        moments += [F.count(x).alias(n), F.var_pop(x).alias(vx)]
+        defined = (F.col(n) >= 2) & (F.col(vx) > 0)
+        if a == b:
+            cells.append((a, b, F.when(defined, F.lit(1.0))))
+            continue
+        moments += [F.var_pop(y).alias(vy), F.covar_pop(x, y).alias(c)]
+        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(c) / F.sqrt(F.col(vx) * F.col(vy))))
+        corr = F.when(defined & (F.col(vy) > 0), r)
+        cells += [(a, b, corr), (b, a, corr)]
+    rows = [F.struct(F.lit(a).alias("row_measure"), F.lit(b).alias("col_measure"), r.alias("corr")) for a, b, r in cells]
+    return df.agg(*moments).select(F.inline(F.array(*rows)))
 
 
 def class_distribution(
@@ -143,10 +119,11 @@ def global_position(df: DataFrame, order: Sequence[Column], out: str = "position
     Rows are range-partitioned by the order, numbered within their
     partition, and shifted by the row counts of all earlier partitions. Only
     one count per partition is combined, so no task ever holds the whole
-    table, however many rows it has.
+    table, however many rows it has. The partitioned rows are checkpointed:
+    range bounds come from a sample, so rows and counts must be of one evaluation.
     """
     order = list(order)
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
     )

@@ -10,6 +10,7 @@ again: it overwrites its own folder, so no key is stored twice.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -75,7 +76,7 @@ class HourlyStore:
     def commits(self) -> DataFrame:
         schema = (
             "load_id string, first_batch date, last_batch date, "
-            "rows_inserted bigint, rows_rejected bigint, committed_at timestamp"
+            "rows_inserted bigint, rows_rejected bigint, batches array<date>, committed_at timestamp"
         )
         if not path_exists(self.spark, self.commits_path):
             return self.spark.createDataFrame([], schema)
@@ -84,9 +85,9 @@ class HourlyStore:
     def committed_ids(self) -> list[str]:
         return [r.load_id for r in self.commits().select("load_id").distinct().collect()]
 
-    def committed_batches(self) -> DataFrame:
-        """Batch-date ranges of committed loads."""
-        return self.commits().select("first_batch", "last_batch")
+    def committed_batches(self) -> set[dt.date]:
+        """Batch dates that committed loads took in."""
+        return {r.batch for r in self.commits().select(F.explode("batches").alias("batch")).distinct().collect()}
 
     HOURLY_STORED = LINEAGE_COLUMNS + HOURLY_COLUMNS + ["loaded_at"]
 
@@ -129,14 +130,18 @@ class HourlyStore:
         return self._read(self.hourly_path, self.HOURLY_STORED, exclude)
 
     def raw(self) -> DataFrame:
-        """``raw_weather``: the same first deliveries under the API names.
-
-        Both tables receive exactly the same keys from every load, so the raw
-        table is served as a projection of the stored hourly rows rather
-        than written a second time.
-        """
+        """The stored hours as ``raw_weather`` rows: the same first deliveries under the API names."""
         return as_raw(self.hourly())
 
+    def write_raw(self, load_id: str) -> None:
+        """Add one load's hours to the stored ``raw_weather`` table; again for the same load replaces them."""
+        self.raw_of(load_id).write.mode("overwrite").parquet(f"{self.root}/raw_weather/load_id={load_id}")
+
+    def raw_table(self) -> DataFrame:
+        """The stored ``raw_weather`` table."""
+        columns = LINEAGE_COLUMNS + RAW_WEATHER_COLUMNS + ["ingested_at"]
+        return self.spark.read.parquet(f"{self.root}/raw_weather").select(*dict.fromkeys(columns))
+
     # -- writing -----------------------------------------------------------
     def write_load(
         self,
@@ -144,6 +149,7 @@ class HourlyStore:
         load_id: str,
         run_ts: Column | None = None,
         commit: bool = True,
+        batches: list[dt.date] | None = None,
     ) -> LoadResult:
         """Insert the new hours of one batch (or run of batches) and commit it.
 
@@ -184,13 +190,13 @@ class HourlyStore:
             inserted_obs.get.get("rows", 0), span.get("rejected", 0),
         )
         if commit:
-            self._commit(result)
+            self._commit(result, batches or [])
         return result
 
-    def _commit(self, r: LoadResult) -> None:
+    def _commit(self, r: LoadResult, batches: list[dt.date]) -> None:
         record = self.spark.createDataFrame(
-            [(r.load_id, r.first_batch, r.last_batch, r.rows_inserted, r.rows_rejected)],
-            "load_id string, first_batch date, last_batch date, rows_inserted bigint, rows_rejected bigint",
+            [(r.load_id, r.first_batch, r.last_batch, r.rows_inserted, r.rows_rejected, batches)],
+            "load_id string, first_batch date, last_batch date, rows_inserted bigint, rows_rejected bigint, batches array<date>",
         ).withColumn("committed_at", F.current_timestamp())
         # One small file per commit, appended to a flat folder.
         record.coalesce(1).write.mode("append").json(self.commits_path)
@@ -222,39 +228,22 @@ def stored_schema(columns: list[str]) -> T.StructType:
     return T.StructType([fields[c] for c in columns])
 
 
-def batch_groups(feed: DataFrame, batches_per_load: int | None) -> list[tuple]:
-    """Consecutive batch-date ranges of at most ``batches_per_load`` batches.
-
-    Only the distinct batch dates (one per delivery day) reach the driver.
-    """
-    dates = [r.batch_date for r in feed.select("batch_date").distinct().orderBy("batch_date").collect()]
-    if not dates:
-        return []
-    step = batches_per_load or len(dates)
-    return [(dates[i], dates[min(i + step, len(dates)) - 1]) for i in range(0, len(dates), step)]
-
-
-def load_feed(
-    store: HourlyStore,
-    feed: DataFrame,
-    batches_per_load: int | None = None,
-    max_loads: int | None = None,
-) -> list[LoadResult]:
+def load_feed(store: HourlyStore, feed: DataFrame, batches_per_load: int | None = None) -> list[LoadResult]:
     """Load the feed batch after batch in batch-date order, resuming safely.
 
-    Batches already covered by a committed load are skipped, so after a stop
-    the same call carries on where the last commit left off. A load whose
-    folder exists but never committed is redone from scratch. ``max_loads``
-    bounds how many loads this call runs (a time-boxed run).
+    The log of commits names every batch date that a load took in. Only dates
+    it does not name are loaded, so after a stop the same call carries on, and a
+    batch that is delivered late is loaded when it is there. A load whose folder
+    exists but never committed is redone from scratch. Only batch dates, one per
+    delivery day, reach this process.
     """
-    done = store.committed_batches().collect()
+    done = store.committed_batches()
+    dates = [r.batch_date for r in feed.select("batch_date").distinct().orderBy("batch_date").collect()]
+    pending = [d for d in dates if d not in done]
+    step = batches_per_load or max(1, len(pending))
     results = []
-    for lo, hi in batch_groups(feed, batches_per_load):
-        if any(c.first_batch <= lo and hi <= c.last_batch for c in done):
-            continue
-        if max_loads is not None and len(results) >= max_loads:
-            break
-        batch = feed.filter(F.col("batch_date").between(lo, hi))
-        load_id = f"{lo:%Y%m%d}-{hi:%Y%m%d}"
-        results.append(store.write_load(batch, load_id))
+    for first in range(0, len(pending), step):
+        batches = pending[first : first + step]
+        batch = feed.filter(F.col("batch_date").isin(batches))
+        results.append(store.write_load(batch, f"{batches[0]:%Y%m%d}-{batches[-1]:%Y%m%d}", batches=batches))
     return results

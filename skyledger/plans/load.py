@@ -229,10 +229,11 @@ def load_job(
     daily.ensure(stored_daily_rows(stored_daily).select(*STORED_DAILY_COLUMNS))
     # Every run offers the whole batch; only keys not yet stored go in.
     load = store.write_load(feed, f"run-{uuid.uuid4().hex[:12]}", run_ts)
+    store.write_raw(load.load_id)
     inserted_hours = load.rows_inserted
     result = upsert_daily(daily, daily_summary(store.hourly()), run_ts)
     hourly_total = store.hourly().count()
-    raw_total = store.raw().count()
+    raw_total = store.raw_table().count()
     daily_total = result.table.count()
     return spark.createDataFrame(
         [

@@ -13,26 +13,25 @@ from skyledger.streaming.hourly import run_hourly_stream
 from skyledger.streaming.payloads import run_payload_stream
 
 
-def _table_source(tables_dir: str, name: str) -> tuple[str, str]:
-    """A streaming file source needs a folder: the data folder plus a file filter."""
-    return tables_dir.rstrip("/"), f"{name}.parquet"
+def _table(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def streaming_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "streaming_hourly_load")
-    sink = run_hourly_stream(spark, *_table_source(tables_dir, "observations"), root)
+    sink = run_hourly_stream(spark, _table(tables_dir, "observations"), root)
     return sink.store.hourly().select(*HOURLY_COLUMNS)
 
 
 def streaming_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "streaming_daily_summary")
-    sink = run_hourly_stream(spark, *_table_source(tables_dir, "observations"), root, daily=True)
+    sink = run_hourly_stream(spark, _table(tables_dir, "observations"), root, daily=True)
     return sink.daily.read().select(*DAILY_COLUMNS)
 
 
 def streaming_city_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "streaming_city_analytics")
-    sink = run_hourly_stream(spark, *_table_source(tables_dir, "observations"), root, analytics=True)
+    sink = run_hourly_stream(spark, _table(tables_dir, "observations"), root, analytics=True)
     if path_exists(spark, sink.analytics_path):
         return spark.read.parquet(sink.analytics_path).select(*ANALYTICS_COLUMNS)
     # No batch stored an hour: the table was never written.
@@ -61,7 +60,7 @@ def streaming_payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "streaming_payload_ingest")
     sink = run_payload_stream(
         spark,
-        *_table_source(tables_dir, "responses"),
+        _table(tables_dir, "responses"),
         read_table(spark, tables_dir, "locations"),
         root,
         PL.checked_responses,

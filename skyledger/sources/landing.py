@@ -2,8 +2,9 @@
 
 Each record stands for one landed file (``<city lower>_<fetch date>.json``)
 and carries the stamped payload as compact JSON text. JSON Lines keeps the
-files splittable; a rerun on the same fetch date replaces that date's folder
-only (dynamic partition overwrite).
+files splittable. A rerun replaces the records of the files that it lands again
+and leaves all others: every landing is added, and readers take the latest record
+of each file.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LANDED_SCHEMA = T.StructType(
@@ -23,29 +25,31 @@ LANDED_SCHEMA = T.StructType(
         T.StructField("requested_at", T.TimestampType()),
         T.StructField("hours", T.IntegerType()),
         T.StructField("payload", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
         T.StructField("fetch_date", T.DateType()),
     ]
 )
 
 
 def land(files: DataFrame, path: str) -> None:
-    """Write landed records, replacing only the fetch dates present."""
+    """Add landed records. A busy fetch date is written by several tasks, each with a range of its files."""
     (
-        files.select(*LANDED_SCHEMA.fieldNames())
-        .repartition("fetch_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        files.withColumn("landed_at", F.current_timestamp())
+        .select(*LANDED_SCHEMA.fieldNames())
+        .repartitionByRange("fetch_date", "file_name")
+        .write.mode("append")
         .partitionBy("fetch_date")
         .json(path)
     )
 
 
 def read_landed(spark: SparkSession, path: str, fetch_date: dt.date | None = None) -> DataFrame:
-    """Landed records with their declared schema; one fetch date reads one folder."""
+    """The latest record of each landed file; one fetch date reads one folder."""
     reader = spark.read.schema(LANDED_SCHEMA).option("basePath", path)
-    if fetch_date is None:
-        return reader.json(path)
-    return reader.json(f"{path.rstrip('/')}/fetch_date={fetch_date.isoformat()}")
+    landed = reader.json(path if fetch_date is None else f"{path.rstrip('/')}/fetch_date={fetch_date.isoformat()}")
+    others = [c for c in LANDED_SCHEMA.fieldNames() if c not in ("file_name", "fetch_date")]
+    latest = F.max(F.struct("landed_at", *[c for c in others if c != "landed_at"])).alias("_last")
+    return landed.groupBy("file_name", "fetch_date").agg(latest).select("file_name", "fetch_date", *[f"_last.{c}" for c in others])
 
 
 def read_documents(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -64,6 +68,4 @@ def read_documents(spark: SparkSession, folder: str, schema: T.StructType) -> Da
         .option("pathGlobFilter", "*.json")
         .json(folder)
     )
-    from pyspark.sql import functions as F
-
     return df.withColumn("file_name", F.col("_metadata.file_name"))

@@ -8,6 +8,7 @@ fetch operators only see that table, so tests and replays need no network.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,6 +20,12 @@ ATTEMPT_SCHEMA = (
 )
 
 
+class Transport(Protocol):
+    """Answers a table of requests with a table of attempts (ATTEMPT_SCHEMA)."""
+
+    def fetch(self, requests: DataFrame) -> DataFrame: ...
+
+
 class RecordedTransport:
     """Replays recorded attempts (e.g. the ``responses`` table) for the requests."""
 

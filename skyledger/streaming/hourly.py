@@ -48,11 +48,9 @@ class HourlyStreamSink:
 
 
 def observation_stream(
-    spark: SparkSession, path: str, file_filter: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     reader = spark.readStream.schema(OBSERVATION_SCHEMA)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -61,13 +59,12 @@ def observation_stream(
 def run_hourly_stream(
     spark: SparkSession,
     source_path: str,
-    file_filter: str | None,
     root: str,
     daily: bool = False,
     analytics: bool = False,
     files_per_batch: int | None = None,
 ) -> HourlyStreamSink:
-    """Drain the feed folder into the stored tables under ``root`` and stop.
+    """Drain the feed table, a file or a folder of part files, into the stored tables under ``root`` and stop.
 
     ``availableNow`` processes everything present, in as many micro-batches
     as the source limits allow, then ends; calling again after a stop
@@ -79,7 +76,7 @@ def run_hourly_stream(
         f"{root}/spark_city_analytics" if analytics else None,
     )
     query = (
-        observation_stream(spark, source_path, file_filter, files_per_batch)
+        observation_stream(spark, source_path, files_per_batch)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)

@@ -58,13 +58,11 @@ class PayloadStreamSink:
 
 
 def run_payload_stream(
-    spark: SparkSession, source_path: str, file_filter: str | None, locations: DataFrame, root: str,
+    spark: SparkSession, source_path: str, locations: DataFrame, root: str,
     check, flatten, files_per_batch: int | None = None,
 ) -> PayloadStreamSink:
     sink = PayloadStreamSink(locations, root, check, flatten)
     reader = spark.readStream.schema(RESPONSE_SCHEMA)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (

@@ -68,7 +68,7 @@ def test_batch_by_batch_equals_all_at_once(spark, feed):
 
 def test_restart_after_partial_load(spark, feed):
     store = HourlyStore(spark, _root(spark, "resume"))
-    load_feed(store, feed, batches_per_load=1, max_loads=1)
+    load_feed(store, feed.filter(F.col("batch_date") < dt.date(2026, 3, 3)), batches_per_load=1)
     # stopped inside the second load: part of it written, never committed
     part = feed.filter((F.col("batch_date") == dt.date(2026, 3, 3)) & (F.col("city") == "Alpha"))
     store.write_load(part, "20260303-20260303", commit=False)
@@ -79,6 +79,15 @@ def test_restart_after_partial_load(spark, feed):
     assert _rows(final) == _rows(stored_hours(feed))
 
 
+def test_batch_delivered_late_is_loaded(spark, feed):
+    store = HourlyStore(spark, _root(spark, "late"))
+    middle = F.col("batch_date") == dt.date(2026, 3, 3)
+    load_feed(store, feed.filter(~middle))
+    assert [r.load_id for r in load_feed(store, feed)] == ["20260303-20260303"]
+    assert store.hourly().select("city", "time").exceptAll(stored_hours(feed).select("city", "time")).isEmpty()
+    assert store.hourly().count() == stored_hours(feed).count()
+
+
 def test_first_delivery_kept_over_revision(spark, feed):
     h = stored_hours(feed).filter((F.col("city") == "Alpha") & (F.col("time") == dt.datetime(2026, 3, 1, 13)))
     assert h.first().temperature_celsius == 13.0  # batch 2's copy, not batch 3's revision
@@ -172,9 +181,9 @@ def test_stream_in_several_batches_with_restart(spark, feed, tmp_path):
     os.makedirs(flat)
     for i, f in enumerate(files[:2]):
         os.link(f, f"{flat}/part-{i}.parquet")
-    sink = run_hourly_stream(spark, flat, "*.parquet", f"{root}/out", daily=True, analytics=True, files_per_batch=1)
+    sink = run_hourly_stream(spark, flat, f"{root}/out", daily=True, analytics=True, files_per_batch=1)
     os.link(files[2], f"{flat}/part-2.parquet")
-    sink = run_hourly_stream(spark, flat, "*.parquet", f"{root}/out", daily=True, analytics=True, files_per_batch=1)
+    sink = run_hourly_stream(spark, flat, f"{root}/out", daily=True, analytics=True, files_per_batch=1)
     assert len(sink.store.committed_ids()) == 3
     assert _rows(sink.store.hourly()) == _rows(stored_hours(feed))
     want = D.daily_summary(stored_hours(feed))

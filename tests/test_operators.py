@@ -35,47 +35,63 @@ def test_precipitation_class_edges(spark):
 
 
 def sample_hours(spark):
-    """The four-hour sample: a Monday in June at one place."""
-    rows = [
-        ("2026-06-01 00:00:00", 15.0, 80.0, 0.0, 3.0, 1013.0, 90.0),
-        ("2026-06-01 06:00:00", 18.0, 65.0, 0.0, 12.0, 1012.0, 50.0),
-        ("2026-06-01 12:00:00", 28.0, 40.0, 2.5, 25.0, 1010.0, 10.0),
-        ("2026-06-01 18:00:00", 22.0, 55.0, 0.0, 8.0, 1011.0, 30.0),
-    ]
+    """Five made-up hours of a stormy winter Tuesday."""
     df = spark.createDataFrame(
-        [("Belgrade", "Serbia", 44.81, 20.46, 132.0, *r) for r in rows],
-        "city string, country string, latitude double, longitude double, elevation double, t string, "
-        "temperature_2m double, relative_humidity_2m double, precipitation double, wind_speed_10m double, "
-        "pressure_msl double, cloud_cover double",
+        [
+            (3, -4.0, 90.0, 0.0, 2.0, 1000.0, 100.0),
+            (7, -1.0, 85.0, 1.0, 18.0, 1001.0, 80.0),
+            (13, 5.0, 60.0, 8.0, 35.0, 1003.0, 40.0),
+            (20, 2.0, 70.0, 0.0, 6.0, 1004.0, 20.0),
+            (23, -2.0, 95.0, 0.0, 75.0, 1002.0, 60.0),
+        ],
+        "hour int, temperature_2m double, relative_humidity_2m double, precipitation double, "
+        "wind_speed_10m double, pressure_msl double, cloud_cover double",
     )
-    return df.withColumn("time", F.col("t").cast("timestamp_ntz")).drop("t")
+    place = {"city": "Tarnholm", "country": "Vesteria", "latitude": 61.5, "longitude": -7.25, "elevation": 8.0}
+    df = df.withColumns({k: F.lit(v) for k, v in place.items()})
+    return df.withColumn("time", F.expr("timestamp_ntz '2026-02-10 00:00:00' + make_interval(0, 0, 0, 0, hour)")).drop("hour")
 
 
 def test_enrich_sample(spark):
     out = enrich(sample_hours(spark)).orderBy("time").collect()
-    assert [r.temperature_fahrenheit for r in out] == [59.0, 64.4, 82.4, 71.6]
-    assert [r.is_daytime for r in out] == [False, True, True, True]
-    assert [r.wind_category for r in out] == ["Calm", "Light", "Moderate", "Light"]
-    assert [r.precipitation_category for r in out] == ["None", "None", "Light", "None"]
-    assert {r.day_of_week for r in out} == {"Monday"}
-    assert [r.hour for r in out] == [0, 6, 12, 18]
-    assert out[0].date == dt.date(2026, 6, 1) and out[0].month == 6 and out[0].year == 2026
+    assert [r.temperature_fahrenheit for r in out] == [24.8, 30.2, 41.0, 35.6, 28.4]
+    assert [r.is_daytime for r in out] == [False, True, True, True, False]
+    assert [r.wind_category for r in out] == ["Calm", "Light", "Moderate", "Light", "Storm"]
+    assert [r.precipitation_category for r in out] == ["None", "Light", "Heavy", "None", "None"]
+    assert {r.day_of_week for r in out} == {"Tuesday"}
+    assert [r.hour for r in out] == [3, 7, 13, 20, 23]
+    assert {(r.date, r.month, r.year) for r in out} == {(dt.date(2026, 2, 10), 2, 2026)}
 
 
 def test_daily_summary_sample(spark):
     r = D.daily_summary(enrich(sample_hours(spark))).first()
-    assert (r.avg_temperature, r.min_temperature, r.max_temperature) == (20.75, 15.0, 28.0)
-    assert (r.avg_humidity, r.total_precipitation, r.avg_wind_speed, r.max_wind_speed) == (60.0, 2.5, 12.0, 25.0)
-    assert (r.avg_pressure, r.avg_cloud_cover, r.nighttime_avg_temp) == (1011.5, 45.0, 15.0)
-    assert math.isclose(r.daytime_avg_temp, 68 / 3)
+    assert (r.avg_temperature, r.min_temperature, r.max_temperature) == (0.0, -4.0, 5.0)
+    assert (r.avg_humidity, r.total_precipitation, r.max_wind_speed) == (80.0, 9.0, 75.0)
+    assert (r.avg_pressure, r.avg_cloud_cover, r.daytime_avg_temp, r.nighttime_avg_temp) == (1002.0, 60.0, 2.0, -3.0)
+    assert math.isclose(r.avg_wind_speed, 27.2)
 
 
 def test_analytics_sample_single_day(spark):
     r = A.city_analytics(D.daily_mean(enrich(sample_hours(spark)))).first()
-    assert (r.rolling_avg_7d, r.temperature_rank, r.city_mean_temp) == (20.75, 1, 20.75)
+    assert (r.rolling_avg_7d, r.temperature_rank, r.city_mean_temp) == (0.0, 1, 0.0)
     assert r.city_stddev_temp is None and r.is_anomaly is None
 
 
+def test_correlation_with_itself_is_exactly_one(spark):
+    df = spark.range(1000).select((F.rand(3) * 40).alias("a"), (F.rand(4) + 1000).alias("b"), F.lit(2.0).alias("flat"))
+    got = {(r.row_measure, r.col_measure): r["corr"] for r in R.correlation_matrix(df, {c: c for c in df.columns}).collect()}
+    assert got["a", "a"] == 1.0 and got["b", "b"] == 1.0 and got["flat", "flat"] is None
+    assert got["a", "b"] == got["b", "a"] and abs(got["a", "b"]) < 0.2 and len(got) == 9
+
+
+def test_positions_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    placed = R.global_position(spark.range(200_000).select(F.xxhash64("id").alias("v")), [F.col("v").asc()])
+    got = placed.agg(F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(got) == (200_000, 1, 200_000)
+
+
 def test_missing_reading_keeps_rows(spark):
     df = spark.createDataFrame(
         [(h, t) for h, t in zip(range(4), [10.0, NAN, None, 20.0])], "h int, temperature_2m double"
