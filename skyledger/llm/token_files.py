@@ -106,7 +106,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         "ids": [ids[a:b].astype("<u4").tobytes() for a, b in zip(at, at[1:])],
                     })
 
-    return files.repartition(F.col("file")).mapInPandas(read, "id long, start long, ids binary")
+    # A given number of partitions keeps adaptive execution from reading all files in one task.
+    return files.repartition(max(1, files.count())).mapInPandas(read, "id long, start long, ids binary")
 
 
 def token_file_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
