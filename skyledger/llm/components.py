@@ -20,7 +20,9 @@ def connected_components(spark: SparkSession, edges: DataFrame, path: str) -> Da
     def fingerprint(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    stars = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null").distinct(), f"{path}/0")
+    turned = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    given = stored(turned.where("a is not null and b is not null").distinct(), f"{path}/0")
+    stars = given.where("a > b")
     before, step = fingerprint(stars), 0
     while before[0]:
         step += 1
@@ -35,6 +37,6 @@ def connected_components(spark: SparkSession, edges: DataFrame, path: str) -> Da
         if after == before:
             break
         before = after
-    loops = edges.where("a = b").select("a", F.col("b").alias("component"))
+    loops = given.where("a = b").select("a", F.col("b").alias("component"))
     roots = stars.select(F.col("b").alias("a"), F.col("b").alias("component")).distinct()
     return stars.union(roots).union(loops).toDF("node", "component").groupBy("node").agg(F.min("component").alias("component"))
