@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import codecs
 import functools
+import math
 import os
 from collections.abc import Iterable, Iterator
 
@@ -26,24 +27,15 @@ from skyledger.llm.tokenizers_io import PIECES, Memory, ranked, read_file
 from skyledger.sources.tables import read_table
 
 
-def merged(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """BPE by its definition: the pair of neighbours with the least rank is joined until none has one."""
-    out = [word[k : k + 1] for k in range(len(word))]
-    while len(out) > 1:
-        rank, at = min((ranks.get(a + b, len(ranks) + 256), k) for k, (a, b) in enumerate(zip(out, out[1:])))
-        if out[at] + out[at + 1] not in ranks:
-            break
-        out[at : at + 2] = [out[at] + out[at + 1]]
-    return out
-
-
 class Transducer:
     """Encodes words byte by byte; `most` bounds the steps that are remembered."""
 
     def __init__(self, ranks: dict[bytes, int], most: int = 500_000):
         self.ranks, self.most = ranks, most
+        self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.growing = {t[:k] for t in ranks for k in range(len(t))}
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
+        #: The two tokens that each token is merged from; None for one that merges never make.
+        self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.restart()
 
     def restart(self) -> None:
@@ -52,22 +44,45 @@ class Transducer:
         self.numbers = {self.states[0][:2]: 0}
         self.steps: dict[int, tuple[bytes, int]] = {}
 
-    def follows(self, a: bytes, b: bytes) -> bool:
-        if (a, b) not in self.pairs:
-            if len(self.pairs) > self.most:
-                self.pairs.clear()
-            self.pairs[a, b] = merged(a + b, self.ranks) == ([a, b] if a else [b])
-        return self.pairs[a, b]
-
-    def _tokens(self, text: bytes, starts: tuple[int, ...], end: int, begin: int = 0) -> list[bytes]:
+    def split(self, token: bytes) -> tuple[bytes, bytes] | None:
+        if token not in self.halves:
+            rank, cuts = self.ranks[token], ((token[:k], token[k:]) for k in range(1, len(token)))
+            self.halves[token] = next((pair for pair in cuts if all(map(self.made, pair)) and self.apart(*pair, rank)), None)
+        return self.halves[token]
+
+    def made(self, token: bytes) -> bool:
+        """Whether merging the bytes of a token gives the token."""
+        return token in self.ranks and (len(token) == 1 or self.split(token) is not None)
+
+    def apart(self, a: bytes, b: bytes, before: float = math.inf) -> bool:
+        """Whether merges of lower rank than `before` make two neighbours of their bytes and none joins across them.
+
+        Merges happen in the order of their ranks, from left to right in a tie. So the
+        last merge on either side is undone again and again, and the tokens that then
+        meet must not have had the time to join.
+        """
+        ranks = self.ranks
+        last_a, last_b = (ranks[t] if len(t) > 1 else -1 for t in (a, b))
+        if max(last_a, last_b) >= before:
+            return False
+        while ranks.get(a + b, before) >= before:
+            if last_a > last_b:
+                before, a = last_a, self.split(a)[1]
+                last_a = ranks[a] if len(a) > 1 else -1
+            elif last_b >= 0:
+                before, b = last_b + 1, self.split(b)[0]
+                last_b = ranks[b] if len(b) > 1 else -1
+            else:
+                return True
+        return False
+
+    def _packed(self, text: bytes, starts: tuple[int, ...], end: int) -> bytes:
+        """Ids of the tokens that the first `end` bytes have."""
         out = []
-        while end > begin:
-            out.append(text[starts[end] : end])
+        while end:
+            out.append(self.ids[text[starts[end] : end]])
             end = starts[end]
-        return out[::-1]
-
-    def _packed(self, tokens: list[bytes]) -> bytes:
-        return b"".join(self.ranks[t].to_bytes(4, "little") for t in tokens)
+        return b"".join(reversed(out))
 
     def step(self, state: int, byte: int) -> tuple[bytes, int]:
         """The ids that a byte settles, and the next state."""
@@ -75,30 +90,33 @@ class Transducer:
         text += bytes([byte])
         end = len(text)
         for start in range(end):
-            left = text[starts[start] : start] if start else before
-            if text[start:] in self.ranks and self.follows(left, text[start:]):
-                break
+            token = text[start:]
+            if token in self.ranks and self.made(token):
+                left = text[starts[start] : start] if start else before
+                if not left or self.apart(left, token):
+                    break
         starts += (start,)
-        shared: set[int] | None = None
-        for live in range(end + 1):
-            if live == end or text[live:] in self.growing:
-                path = {live}
-                while live:
-                    live = starts[live]
-                    path.add(live)
-                shared = path if shared is None else shared & path
-        cut = max(shared or {0})
-        settled = self._tokens(text, starts, cut)
-        after = (settled[-1] if settled else before, text[cut:])
+        # What all prefixes that may still grow have in common is settled.
+        cut = end
+        for live in range(end - 1, -1, -1):
+            if text[live:] in self.growing:
+                while cut != live:
+                    if cut > live:
+                        cut = starts[cut]
+                    else:
+                        live = starts[live]
+                if not cut:
+                    break
+        after = (text[starts[cut] : cut] if cut else before, text[cut:])
         if after not in self.numbers:
             self.numbers[after] = len(self.states)
-            self.states.append((*after, tuple(max(0, s - cut) for s in starts[cut:])))
-        return self._packed(settled), self.numbers[after]
+            self.states.append((*after, tuple([max(0, s - cut) for s in starts[cut:]])))
+        return self._packed(text, starts, cut), self.numbers[after]
 
     def encode(self, word: bytes) -> bytes:
         """Ids of a word as little-endian unsigned 32-bit integers."""
         if word in self.ranks:
-            return self.ranks[word].to_bytes(4, "little")
+            return self.ids[word]
         if len(self.steps) > self.most:
             self.restart()
         out, state, steps = [], 0, self.steps
@@ -110,7 +128,7 @@ class Transducer:
             if ids:
                 out.append(ids)
         _, text, starts = self.states[state]
-        return b"".join([*out, self._packed(self._tokens(text, starts, len(text)))])
+        return b"".join([*out, self._packed(text, starts, len(text))])
 
 
 class TextEncoder:
