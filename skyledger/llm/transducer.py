@@ -30,7 +30,7 @@ from skyledger.sources.tables import read_table
 class Transducer:
     """Encodes words byte by byte; `most` bounds the steps that are remembered."""
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], most: int = 1_000_000):
         self.ranks, self.most = ranks, most
         self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.growing = {t[:k] for t in ranks for k in range(len(t))}
@@ -41,7 +41,7 @@ class Transducer:
     def restart(self) -> None:
         #: A state: the settled token before, the bytes since, and where the last token of each of their prefixes starts.
         self.states: list[tuple[bytes, bytes, tuple[int, ...]]] = [(b"", b"", (0,))]
-        self.numbers = {self.states[0][:2]: 0}
+        self.numbers = {self.states[0]: 0}
         self.steps: dict[int, tuple[bytes, int]] = {}
 
     def split(self, token: bytes) -> tuple[bytes, bytes] | None:
@@ -107,10 +107,12 @@ class Transducer:
                         live = starts[live]
                 if not cut:
                     break
-        after = (text[starts[cut] : cut] if cut else before, text[cut:])
+        left, rest = text[starts[cut] : cut] if cut else before, text[cut:]
+        # Once no token can start where the open bytes do, what stands before them is of no more use.
+        after = (left if rest in self.growing else b"", rest, tuple([s - cut if s > cut else 0 for s in starts[cut:]]))
         if after not in self.numbers:
             self.numbers[after] = len(self.states)
-            self.states.append((*after, tuple([max(0, s - cut) for s in starts[cut:]])))
+            self.states.append(after)
         return self._packed(text, starts, cut), self.numbers[after]
 
     def encode(self, word: bytes) -> bytes:
@@ -137,6 +139,7 @@ class TextEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(PIECES).findall
+        self.known = Memory(lambda piece: self.transducer.encode(piece.encode()))
         self.words = Memory(self._word)
 
     def _word(self, word: str) -> bytes | None:
@@ -144,7 +147,7 @@ class TextEncoder:
         return None if not word or word[-1].isspace() else self.pieces(" " + word)
 
     def pieces(self, text: str) -> bytes:
-        return b"".join(self.transducer.encode(piece.encode()) for piece in self.split(text))
+        return b"".join(map(self.known.__getitem__, self.split(text)))
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
