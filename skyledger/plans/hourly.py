@@ -1,16 +1,18 @@
 """Loading the observation feed into the stored hourly tables.
 
 ``weather_hourly`` and ``raw_weather`` hold one row per (city, time): the
-first delivery in arrival order (batch date, then received_at, then seq).
+first delivery in arrival order (received_at, then seq).
 Stored rows are never replaced. The tables are Parquet folders partitioned
 by load and date; a small commit log records which loads are complete, and
 readers see committed loads only. A load stopped half way is simply run
-again: it overwrites its own folder, so no key is stored twice.
+again: it overwrites its own folder, so no key is stored twice. Compaction writes
+all stored hours as one load, whose commit names the loads that it replaces.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,7 +27,7 @@ from skyledger.schemas import HOURLY_COLUMNS, HOURLY_SCHEMA, OBSERVATION_SCHEMA,
 from skyledger.session import path_exists
 
 HOUR_KEYS = ["city", "time"]
-ARRIVAL_ORDER = ["batch_date", "received_at", "seq"]
+ARRIVAL_ORDER = ["received_at", "seq"]
 # Delivery lineage kept beside each stored hour: which feed row was stored.
 LINEAGE_COLUMNS = ["seq", "batch_date", "received_at"]
 
@@ -76,14 +78,16 @@ class HourlyStore:
     def commits(self) -> DataFrame:
         schema = (
             "load_id string, first_batch date, last_batch date, "
-            "rows_inserted bigint, rows_rejected bigint, batches array<date>, committed_at timestamp"
+            "rows_inserted bigint, rows_rejected bigint, batches array<date>, replaces array<string>, committed_at timestamp"
         )
         if not path_exists(self.spark, self.commits_path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).json(self.commits_path)
 
     def committed_ids(self) -> list[str]:
-        return [r.load_id for r in self.commits().select("load_id").distinct().collect()]
+        """Loads that hold the stored hours: committed, and not replaced by a rewrite of the table."""
+        replaced = self.commits().select(F.explode("replaces").alias("load_id"))
+        return [r.load_id for r in self.commits().select("load_id").distinct().join(replaced, "load_id", "left_anti").collect()]
 
     def committed_batches(self) -> set[dt.date]:
         """Batch dates that committed loads took in."""
@@ -193,10 +197,31 @@ class HourlyStore:
             self._commit(result, batches or [])
         return result
 
-    def _commit(self, r: LoadResult, batches: list[dt.date]) -> None:
+    def rewrite(self, rows: DataFrame, replaced: list[str]) -> str:
+        """Write the whole table anew as one load in place of the loads it was read from.
+
+        ``rows`` are all stored hours, perhaps with changed readings or columns
+        beside the stored ones. The commit is one small file: before it, readers
+        take the old loads, after it the new one. Returns the new load's folder.
+        The old folders stay for the operator to remove.
+        """
+        load_id = f"rewrite-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.hourly_path}/load_id={load_id}"
+        clustered_by_date(rows).write.partitionBy("date").parquet(folder)
+        self._commit(LoadResult(load_id, None, None, 0, 0), [], replaced)
+        return folder
+
+    def compact(self) -> None:
+        """Fold all loads into one, so that reads do not slow down with every past load."""
+        ids = self.committed_ids()
+        if len(ids) > 1:
+            self.rewrite(self.hourly(), ids)
+
+    def _commit(self, r: LoadResult, batches: list[dt.date], replaces: list[str] | None = None) -> None:
         record = self.spark.createDataFrame(
-            [(r.load_id, r.first_batch, r.last_batch, r.rows_inserted, r.rows_rejected, batches)],
-            "load_id string, first_batch date, last_batch date, rows_inserted bigint, rows_rejected bigint, batches array<date>",
+            [(r.load_id, r.first_batch, r.last_batch, r.rows_inserted, r.rows_rejected, batches, replaces or [])],
+            "load_id string, first_batch date, last_batch date, rows_inserted bigint, rows_rejected bigint, "
+            "batches array<date>, replaces array<string>",
         ).withColumn("committed_at", F.current_timestamp())
         # One small file per commit, appended to a flat folder.
         record.coalesce(1).write.mode("append").json(self.commits_path)

@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 from skyledger.operators import daily as D
 from skyledger.operators.analytics import city_analytics as analytics_rows
 from skyledger.operators.enrich import enrich
-from skyledger.operators.feed import nan_as_null
+from skyledger.operators.feed import acceptable, accepted_rows, nan_as_null
 from skyledger.operators.quality import quality_gate as gate
-from skyledger.plans.hourly import HourlyStore, load_feed, stored_hours
-from skyledger.plans.load import DailyTable, load_job as run_load_job, merge_daily, stored_daily_rows, upsert_daily
+from skyledger.operators.repairs import fill_missing_readings, missing_date_runs, summary_drift
+from skyledger.plans.hourly import LINEAGE_COLUMNS, HourlyStore, as_raw, load_feed, stored_hours
+from skyledger.plans.load import DailyTable, load_job as run_load_job, merge_daily, single_country_updates, stored_daily_rows, upsert_daily
 from skyledger.schemas import ANALYTICS_COLUMNS, HOURLY_COLUMNS, OBSERVATION_COLUMNS, STORED_DAILY_COLUMNS
 from skyledger.session import new_workspace
 from skyledger.sources import csv_batches, jdbc
@@ -84,6 +85,54 @@ def refresh_touched_days(store: HourlyStore, table: DailyTable, new_rows: DataFr
     return upsert_daily(table, D.daily_summary(hours))
 
 
+def compact_hourly_store(spark: SparkSession, tables_dir: str, batches_per_load: int = 60) -> DataFrame:
+    """Load the feed in many loads, compact the table, and count its hours and their batches per date."""
+    store = HourlyStore(spark, new_workspace(spark, "compact_hourly_store"))
+    load_feed(store, read_observations(spark, tables_dir), batches_per_load)
+    store.compact()
+    return store.hourly().groupBy("date").agg(F.count("*").alias("rows"), F.count_distinct("batch_date").alias("loads"))
+
+
+def repair_missing_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the missing readings of stored hours from later deliveries, and refresh the days that gained any."""
+    feed = read_observations(spark, tables_dir)
+    root = new_workspace(spark, "repair_missing_readings")
+    store = HourlyStore(spark, f"{root}/hourly")
+    table = DailyTable(spark, f"{root}/daily")
+    load_feed(store, feed)
+    table.ensure()
+    upsert_daily(table, D.daily_summary(store.hourly()))
+    return repair_hours(store, table, feed).select(*HOURLY_COLUMNS, "filled")
+
+
+def repair_hours(store: HourlyStore, table: DailyTable, feed: DataFrame) -> DataFrame:
+    """Write the repaired hours back to both stored tables; the hours, with ``filled``."""
+    mended = fill_missing_readings(as_raw(store.hourly()), accepted_rows(feed))
+    rows = enrich(mended.withColumnRenamed("ingested_at", "loaded_at"), keep=[*LINEAGE_COLUMNS, "loaded_at", "filled"])
+    repaired = store.spark.read.parquet(store.rewrite(rows, store.committed_ids()))
+    refresh_touched_days(store, table, repaired.where("filled > 0"))
+    return repaired
+
+
+def daily_summary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored daily values that the next upsert of the stored hours' summary will change."""
+    updates, _ = single_country_updates(D.daily_summary(stored_hours(read_observations(spark, tables_dir))))
+    return summary_drift(stored_daily_rows(read_table(spark, tables_dir, "stored_daily")), updates)
+
+
+def backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that would fill the dates without stored hours, one per location and run of dates.
+
+    Every accepted (city, time) has a stored hour, so the dates come from the feed
+    without finding first deliveries.
+    """
+    days = accepted_rows(read_observations(spark, tables_dir)).select("city", F.to_date("time").alias("date")).distinct()
+    places = read_table(spark, tables_dir, "locations").where(acceptable(["name", "country"], ["name", "country"]))
+    return missing_date_runs(places, days).select(
+        "location_id", "city", "country", "latitude", "longitude", "start_date", "end_date", "days"
+    )
+
+
 def load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "load_job")
     store = HourlyStore(spark, f"{root}/hourly")

@@ -75,3 +75,35 @@ SELECT seq, batch_date, city, country, latitude, longitude, elevation, time,
        pr AS pressure_hpa, cc AS cloud_cover_percent
 FROM o
 """
+
+# Stored hours and the batches they came in, per date.
+COMPACT_HOURLY_STORE_SQL = "WITH " + STORED_HOURS_CTE.strip() + """
+SELECT CAST(time AS DATE) AS date, count(*) AS rows, count(DISTINCT batch_date) AS loads FROM firsts GROUP BY 1
+"""
+
+# Stored daily values more than 0.000001 from a recompute, or NULL on one side only.
+DAILY_SUMMARY_DRIFT_SQL = "WITH " + STORED_HOURS_CTE.strip() + """
+, updates AS (
+  SELECT * EXCLUDE (country) FROM daily WHERE (city, date) IN (
+    SELECT (city, date) FROM daily GROUP BY city, date HAVING count(DISTINCT country) = 1)),
+stored AS (SELECT DISTINCT ON (city, date) * EXCLUDE (country, computed_at) FROM stored_daily),
+u AS (FROM updates UNPIVOT INCLUDE NULLS (new_value FOR measure IN (COLUMNS(* EXCLUDE (city, date))))),
+t AS (FROM stored UNPIVOT INCLUDE NULLS (v FOR measure IN (COLUMNS(* EXCLUDE (city, date))))),
+s AS (SELECT city, date, measure, CASE WHEN isnan(v) THEN NULL ELSE v END AS stored_value FROM t)
+SELECT city, date, measure, stored_value, new_value FROM s JOIN u USING (city, date, measure)
+WHERE (stored_value IS NULL) <> (new_value IS NULL) OR abs(stored_value - new_value) > 0.000001
+"""
+
+# Every date of the history per location, less the stored ones, grouped into unbroken runs.
+BACKFILL_REQUESTS_SQL = "WITH " + STORED_HOURS_CTE.strip() + """
+, calendar AS (
+  SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM hourly),
+missing AS (
+  SELECT l.*, c.date, c.date - CAST(row_number() OVER (PARTITION BY location_id ORDER BY c.date) AS INTEGER) AS run
+  FROM locations l, calendar c
+  WHERE length(l.name) <= 100 AND length(l.country) <= 100
+    AND NOT EXISTS (SELECT 1 FROM hourly h WHERE h.city = l.name AND h.date = c.date))
+SELECT location_id, name AS city, country, latitude, longitude,
+       min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS days
+FROM missing GROUP BY location_id, name, country, latitude, longitude, run
+"""

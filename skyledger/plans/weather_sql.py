@@ -6,7 +6,7 @@ are never run by the library itself.
 """
 
 # Accepted feed rows (NaN as NULL, NOT NULL and 100-character rules), the
-# first delivery of each (city, time) by batch date, received_at and seq,
+# first delivery of each (city, time) by received_at and seq,
 # and its enriched form.
 STORED_HOURS_CTE = """
 obs AS (
@@ -29,7 +29,7 @@ accepted AS (
     AND length(city) <= 100 AND length(country) <= 100),
 firsts AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY city, time ORDER BY batch_date, received_at, seq) AS rn
+    SELECT *, row_number() OVER (PARTITION BY city, time ORDER BY received_at, seq) AS rn
     FROM accepted) WHERE rn = 1),
 hourly AS (
   SELECT city, country, latitude, longitude, elevation, time,
