@@ -36,8 +36,8 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    dropped = near_duplicates(spark, docs).where("node <> component_id").select(F.col("node").alias("doc_id"))
+    """One document of each group of texts that share at least 0.8 of their shingles."""
+    dropped = near_duplicates(spark, docs, percent=80, band_rows=5).where("node <> component_id").select(F.col("node").alias("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

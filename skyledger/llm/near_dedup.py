@@ -32,6 +32,7 @@ from skyledger.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: Slots of a signature (a prime) and slots in each band: a pair at similarity
 #: 0.85 shares no band once in 20,000 times, and one at 0.4 shares one in 12.
+#: Lower limits need narrower bands: with 5 slots, 0.8 is missed as rarely.
 SLOTS, BAND_ROWS = 127, 6
 #: Most documents and shingles that a block of a candidate group holds on average.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 400_000
@@ -89,10 +90,10 @@ def band_keys(sigs: np.ndarray, rows: int = BAND_ROWS) -> np.ndarray:
     return mix(out)
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketch(batches: Iterator[pd.DataFrame], band_rows: int) -> Iterator[pd.DataFrame]:
     for rows in parts(batches):
         sets = shingle_sets(rows["text"].tolist())
-        keys = iter(band_keys(signatures([s for s in sets if len(s)])).view(np.int64))
+        keys = iter(band_keys(signatures([s for s in sets if len(s)]), band_rows).view(np.int64))
         sums = np.array([(s.sum(), mix(s + GOLDEN).sum()) for s in sets], np.uint64).view(np.int64)
         yield pd.DataFrame({
             "node": rows["node"].to_numpy(),
@@ -143,9 +144,10 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
+def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85, band_rows: int = BAND_ROWS) -> DataFrame:
     """Near-duplicate groups: documents linked where 100 * intersection >= percent * union.
 
+    `band_rows` is the number of signature slots in a band; a lower `percent` needs fewer.
     Returns for every row `node` (its id), `n_shingles` (size of its set) and
     `component_id`, the least id that can be reached over links, its own included.
     Texts without words, nulls among them, are linked with nothing. Rows that
@@ -155,7 +157,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     work = new_workspace(spark, "near-duplicates")
     source = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("string").alias("text"))
     sketches = stored(
-        source.mapInPandas(_sketch, "node long, n_shingles long, set_a long, set_b long, bands array<long>"),
+        source.mapInPandas(lambda batches: _sketch(batches, band_rows), "node long, n_shingles long, set_a long, set_b long, bands array<long>"),
         f"{work}/sketches",
     )
     same = ["n_shingles", "set_a", "set_b"]

@@ -8,6 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import near_dedup
 from skyledger.llm.components import connected_components
 from skyledger.llm.exact_dedup import exact_duplicates, keep_latest
 from skyledger.llm.near_dedup import near_duplicates, shingle_sets, signatures
@@ -74,6 +75,14 @@ def test_near_groups(make_docs):
     assert sorted(r.n_shingles for r in found) == sorted(len(s) for _, s in sets)
 
 
+def test_corpus_keeps_one_of_texts_at_four_fifths(make_docs):
+    words = prose(random.Random(2), 104).split()
+    changed = lambda *places: " ".join("new" if k in places else w for k, w in enumerate(words))
+    # Of 100 shingles, two changes leave 90 (90 / 110 shared) and five leave 75 (75 / 125).
+    docs = make_docs([(1, changed()), (2, changed(20, 60)), (3, changed(10, 30, 50, 70, 90))])
+    assert sorted(r.doc_id for r in near_dedup(docs.sparkSession, docs, "").collect()) == [1, 3]
+
+
 def test_signatures_estimate_similarity():
     rng = random.Random(1)
     text = prose(rng, 800)
