@@ -106,13 +106,27 @@ class Grammar:
         return max(clauses, default=0.0), math.log1p(total), 100 * total / (len(words) + 20), math.log1p(len(clauses))
 
 
+def _chance(least: int, n: int, rate: float) -> float:
+    """Chance of `least` or more hits in `n` trials, for `least` above the mean."""
+    term = math.exp(math.lgamma(n + 1) - math.lgamma(least + 1) - math.lgamma(n - least + 1) + least * math.log(rate) + (n - least) * math.log1p(-rate))
+    total = 0.0
+    for k in range(least, n + 1):
+        total += term
+        term *= (n - k) / (k + 1) * rate / (1 - rate)
+        if term <= 1e-12 * total:
+            break
+    return total
+
+
 def learn_insults(texts: DataFrame, most: int = 10_000) -> dict[str, float]:
     """Weights of words and beginnings of words from the rows (text, toxic).
 
     Counted are the different words that stand before each, so that copies of a
     text count once. A word is kept if chance would give as many toxic places less
-    than once in twenty corpora. `most` bounds what is looked at, the most frequent
-    first.
+    than once in twenty corpora, also if clean texts use it now and then. Its weight
+    is the square of its log-odds, so that words which are only a little more
+    frequent in toxic texts hardly count. `most` bounds what is looked at, the
+    most telling first.
     """
     words = F.split(F.lower("text"), r"[\s\p{Punct}]+")
     pairs = texts.select("toxic", words.alias("w")).select("toxic", F.posexplode("w").alias("at", "word"), F.get("w", F.col("at") - 1).alias("before"))
@@ -124,21 +138,17 @@ def learn_insults(texts: DataFrame, most: int = 10_000) -> dict[str, float]:
     if not total[0] or not total[1]:
         return {}
     rate = total[0] / (total[0] + total[1])
+    # The chance is at least exp(-evidence) / (n + 1), so this leaves out no word that passes.
+    n = F.col("toxic") + F.col("clean")
+    evidence = F.col("toxic") * F.log(F.col("toxic") / (n * rate)) + F.col("clean") * F.log(F.greatest("clean", F.lit(1)) / (n * (1 - rate)))
+    likely = counts.where(F.col("toxic") > n * rate).withColumn("evidence", evidence).where(F.col("evidence") + F.log(n + 1) > math.log(total[2] / 0.05))
     found = {}
-    for key, toxic, clean in counts.where("toxic >= 4 and toxic > 9 * clean").orderBy(F.desc("toxic"), "key").limit(most).collect():
-        n = toxic + clean
-        chance = sum(math.comb(n, k) * rate**k * (1 - rate) ** (n - k) for k in range(toxic, n + 1)) if n < 500 else 0.0
-        if chance * total[2] < 0.05:
+    for key, toxic, clean, _ in likely.orderBy(F.desc("evidence"), "key").limit(most).collect():
+        if _chance(toxic, toxic + clean, rate) * total[2] < 0.05:
             found[key] = (toxic, math.log((toxic + 0.5) / total[0]) - math.log((clean + 0.5) / total[1]))
-    # Of a word and its beginnings, the shortest that is toxic, made as long as loses no more than a tenth of its places.
-    insults: dict[str, float] = {}
-    for key in sorted(found, key=lambda k: (len(k), k)):
-        if any(key[:n] in found for n in range(1, len(key))):
-            continue
-        longer = [k for k in found if k.startswith(key) and found[k][0] >= 0.9 * found[key][0]]
-        best = max(longer, key=len)
-        insults[best] = found[best][1] / 4
-    return insults
+    # A beginning goes if a longer one has nine tenths of its toxic places: the longer one says the same of fewer words.
+    covered = {key[:n] for key in found for n in range(1, len(key)) if key[:n] in found and found[key][0] >= 0.9 * found[key[:n]][0]}
+    return {key: (odds / 4) ** 2 for key, (_, odds) in found.items() if key not in covered}
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01, rounds: int = 30) -> np.ndarray:

@@ -11,7 +11,7 @@ from skyledger.llm.html_text import Page, article_elements, extract_text, traine
 from skyledger.llm.licenses import scan_licenses
 from skyledger.llm.page_layouts import layout
 from skyledger.llm.quality import add_counts, judge_quality, learn_rules
-from skyledger.llm.toxicity import Grammar, score_toxicity
+from skyledger.llm.toxicity import Grammar, learn_insults, score_toxicity
 
 
 def test_licences(make_docs):
@@ -52,6 +52,14 @@ def test_toxicity_is_learned(make_docs, spark):
     assert score_toxicity(spark, make_docs([]), known.limit(0)).isEmpty()
 
 
+def test_insults_that_clean_texts_use_too(spark):
+    # Made up for the test: "grumbok" stands for an insult that one in six of its uses has in a clean text.
+    rows = [(f"a{k} grumbok{'xyz'[k % 3]}{k} b{k}", 1) for k in range(80)] + [(f"c{k} grumbok{k} d{k}", 0) for k in range(16)]
+    rows += [(" ".join(f"w{k}v{j}" for j in range(20)), 0) for k in range(100)]
+    weights = learn_insults(spark.createDataFrame(rows, "text string, toxic int"))
+    assert weights["grumbok"] > 0.1
+
+
 def test_articles_of_unseen_layouts():
     right = 0
     for seed in range(10_000, 10_200):
