@@ -78,7 +78,8 @@ class HourlyStore:
     def commits(self) -> DataFrame:
         schema = (
             "load_id string, first_batch date, last_batch date, "
-            "rows_inserted bigint, rows_rejected bigint, batches array<date>, replaces array<string>, committed_at timestamp"
+            "rows_inserted bigint, rows_rejected bigint, batches array<date>, contents array<bigint>, "
+            "replaces array<string>, committed_at timestamp"
         )
         if not path_exists(self.spark, self.commits_path):
             return self.spark.createDataFrame([], schema)
@@ -89,9 +90,10 @@ class HourlyStore:
         replaced = self.commits().select(F.explode("replaces").alias("load_id"))
         return [r.load_id for r in self.commits().select("load_id").distinct().join(replaced, "load_id", "left_anti").collect()]
 
-    def committed_batches(self) -> set[dt.date]:
-        """Batch dates that committed loads took in."""
-        return {r.batch for r in self.commits().select(F.explode("batches").alias("batch")).distinct().collect()}
+    def committed_batches(self) -> set[tuple[dt.date, int]]:
+        """Batch dates that committed loads took in, each with the checksum of its deliveries."""
+        taken = self.commits().select(F.explode(F.arrays_zip("batches", "contents")).alias("batch"))
+        return {(r.batches, r.contents) for r in taken.select("batch.*").distinct().collect()}
 
     HOURLY_STORED = LINEAGE_COLUMNS + HOURLY_COLUMNS + ["loaded_at"]
 
@@ -153,7 +155,7 @@ class HourlyStore:
         load_id: str,
         run_ts: Column | None = None,
         commit: bool = True,
-        batches: list[dt.date] | None = None,
+        batches: list[tuple[dt.date, int]] | None = None,
     ) -> LoadResult:
         """Insert the new hours of one batch (or run of batches) and commit it.
 
@@ -217,11 +219,12 @@ class HourlyStore:
         if len(ids) > 1:
             self.rewrite(self.hourly(), ids)
 
-    def _commit(self, r: LoadResult, batches: list[dt.date], replaces: list[str] | None = None) -> None:
+    def _commit(self, r: LoadResult, batches: list[tuple[dt.date, int]], replaces: list[str] | None = None) -> None:
         record = self.spark.createDataFrame(
-            [(r.load_id, r.first_batch, r.last_batch, r.rows_inserted, r.rows_rejected, batches, replaces or [])],
+            [(r.load_id, r.first_batch, r.last_batch, r.rows_inserted, r.rows_rejected,
+              [date for date, _ in batches], [content for _, content in batches], replaces or [])],
             "load_id string, first_batch date, last_batch date, rows_inserted bigint, rows_rejected bigint, "
-            "batches array<date>, replaces array<string>",
+            "batches array<date>, contents array<bigint>, replaces array<string>",
         ).withColumn("committed_at", F.current_timestamp())
         # One small file per commit, appended to a flat folder.
         record.coalesce(1).write.mode("append").json(self.commits_path)
@@ -256,19 +259,26 @@ def stored_schema(columns: list[str]) -> T.StructType:
 def load_feed(store: HourlyStore, feed: DataFrame, batches_per_load: int | None = None) -> list[LoadResult]:
     """Load the feed batch after batch in batch-date order, resuming safely.
 
-    The log of commits names every batch date that a load took in. Only dates
-    it does not name are loaded, so after a stop the same call carries on, and a
-    batch that is delivered late is loaded when it is there. A load whose folder
-    exists but never committed is redone from scratch. Only batch dates, one per
-    delivery day, reach this process.
+    The log of commits names every batch date that a load took in, with a checksum
+    of its deliveries. Only dates that it does not name with the same deliveries are
+    loaded, so after a stop the same call carries on, and a batch or a part of one
+    that is delivered late is loaded when it is there. A load whose folder exists
+    but never committed is redone from scratch. Only batch dates, one per delivery
+    day, reach this process.
     """
     done = store.committed_batches()
-    dates = [r.batch_date for r in feed.select("batch_date").distinct().orderBy("batch_date").collect()]
-    pending = [d for d in dates if d not in done]
+    used = {r.load_id for r in store.commits().select("load_id").distinct().collect()}
+    content = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64(*HOUR_KEYS, *ARRIVAL_ORDER)))
+    found = feed.groupBy("batch_date").agg(content.alias("content")).orderBy("batch_date").collect()
+    pending = [(r.batch_date, r.content) for r in found if (r.batch_date, r.content) not in done]
     step = batches_per_load or max(1, len(pending))
     results = []
     for first in range(0, len(pending), step):
         batches = pending[first : first + step]
-        batch = feed.filter(F.col("batch_date").isin(batches))
-        results.append(store.write_load(batch, f"{batches[0]:%Y%m%d}-{batches[-1]:%Y%m%d}", batches=batches))
+        batch = feed.filter(F.col("batch_date").isin([date for date, _ in batches]))
+        name = f"{batches[0][0]:%Y%m%d}-{batches[-1][0]:%Y%m%d}"
+        # Committed folders stay as they are: a date that is loaded again gets a new one.
+        load_id = next(i for i in (name, *(f"{name}-{k}" for k in range(2, len(used) + 3))) if i not in used)
+        used.add(load_id)
+        results.append(store.write_load(batch, load_id, batches=batches))
     return results

@@ -88,6 +88,20 @@ def test_batch_delivered_late_is_loaded(spark, feed):
     assert store.hourly().count() == stored_hours(feed).count()
 
 
+def test_batch_delivered_in_two_parts_is_loaded_whole(spark, feed):
+    store = HourlyStore(spark, _root(spark, "parts"))
+    second = (F.col("batch_date") == dt.date(2026, 3, 3)) & (F.col("city") == "Alpha")
+    load_feed(store, feed.filter(~second), batches_per_load=1)
+    assert [r.load_id for r in load_feed(store, feed)] == ["20260303-20260303-2"]
+    assert store.hourly().count() == stored_hours(feed).count()
+    assert load_feed(store, feed) == []
+    # the second part may also come without the first
+    alone = HourlyStore(spark, _root(spark, "alone"))
+    load_feed(alone, feed.filter(~second))
+    load_feed(alone, feed.filter(second))
+    assert alone.hourly().count() == stored_hours(feed).count()
+
+
 def test_first_delivery_kept_over_revision(spark, feed):
     h = stored_hours(feed).filter((F.col("city") == "Alpha") & (F.col("time") == dt.datetime(2026, 3, 1, 13)))
     assert h.first().temperature_celsius == 13.0  # batch 2's copy, not batch 3's revision
