@@ -24,7 +24,8 @@ from skyledger.llm.page_layouts import layout
 from skyledger.sources.tables import read_table
 
 _TOKENS = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"<!--.*?(?:-->|$)|<svg(?:\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*)?/>"
+    r"|<(script|style|noscript|template|textarea|title|svg|iframe|select)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<",
     re.S | re.I,
 )

@@ -78,6 +78,12 @@ def test_broken_and_odd_pages(spark):
     assert found == {1: "A & B One twothree four five six", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("tag", ["<svg class='icon' viewBox='0 0 9 9'/>", "<svg/>", "<svg><path d='M0'/></svg>", "<title-bar></title-bar>", "<select-box a='b'></select-box>"])
+def test_text_after_icons_and_custom_elements(tag):
+    page = Page(f"<p>before {tag}after</p><p>end</p>")
+    assert "".join(text for _, text, _ in page.texts) == "before afterend"
+
+
 def test_counts_of_odd_texts(make_docs):
     rows = [(1, None), (2, " \n\t"), (3, "a b c d e a b c d e"), (4, "x\nx\n\n \nX|"), (5, "a a a a a a")]
     found = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in add_counts(make_docs(rows)).collect()}
