@@ -16,6 +16,7 @@ from skyledger.operators.analytics import city_analytics
 from skyledger.operators.daily import DAILY_KEYS, daily_mean, daily_summary
 from skyledger.plans.hourly import HourlyStore
 from skyledger.schemas import OBSERVATION_SCHEMA
+from skyledger.sources.tables import stream_table
 from skyledger.streaming.daily import DailyByDate
 
 
@@ -47,15 +48,6 @@ class HourlyStreamSink:
             rows.write.mode("overwrite").parquet(self.analytics_path)
 
 
-def observation_stream(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
-) -> DataFrame:
-    reader = spark.readStream.schema(OBSERVATION_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
 def run_hourly_stream(
     spark: SparkSession,
     source_path: str,
@@ -76,7 +68,7 @@ def run_hourly_stream(
         f"{root}/spark_city_analytics" if analytics else None,
     )
     query = (
-        observation_stream(spark, source_path, files_per_batch)
+        stream_table(spark, source_path, OBSERVATION_SCHEMA, files_per_batch)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)

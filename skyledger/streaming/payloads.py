@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger.sources.tables import stream_table
+
 RESPONSE_SCHEMA = T.StructType(
     [
         T.StructField("response_id", T.LongType()),
@@ -62,11 +64,8 @@ def run_payload_stream(
     check, flatten, files_per_batch: int | None = None,
 ) -> PayloadStreamSink:
     sink = PayloadStreamSink(locations, root, check, flatten)
-    reader = spark.readStream.schema(RESPONSE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
-        reader.parquet(source_path)
+        stream_table(spark, source_path, RESPONSE_SCHEMA, files_per_batch)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
