@@ -4,8 +4,8 @@
 first delivery in arrival order (received_at, then seq).
 Stored rows are never replaced. The tables are Parquet folders partitioned
 by load and date; a small commit log records which loads are complete, and
-readers see committed loads only. A load stopped half way is simply run
-again: it overwrites its own folder, so no key is stored twice. Compaction writes
+readers see committed loads only, in both tables. A load stopped half way is simply
+run again: it overwrites its own folders, so no key is stored twice. Compaction writes
 all stored hours as one load, whose commit names the loads that it replaces.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from skyledger.operators.enrich import enrich, raw_projection
 from skyledger.operators.feed import accepted_rows, nan_as_null
 from skyledger.operators.keyed import first_per_key, new_keys_only
 from skyledger.operators.quality import rule_failures
+from skyledger.plans.commits import HOURLY_RECORD, commit, records
 from skyledger.schemas import HOURLY_COLUMNS, HOURLY_SCHEMA, OBSERVATION_SCHEMA, RAW_WEATHER_COLUMNS
 from skyledger.session import path_exists
 
@@ -63,27 +64,28 @@ class LoadResult:
     rows_inserted: int
     rows_rejected: int
 
+    def record(self, batches: list[tuple[dt.date, int]] = (), replaces: list[str] = ()) -> dict:
+        """What the commit log says of the load."""
+        found = asdict(self) | {"batches": [date for date, _ in batches], "contents": [content for _, content in batches]}
+        return found | {"replaces": list(replaces)}
+
 
 class HourlyStore:
-    """The stored hourly and raw tables under one root folder."""
+    """The stored hourly and raw tables under one root folder.
+
+    ``log`` is the folder of the commit log, for tables that share one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, log: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.hourly_path = f"{self.root}/weather_hourly"
         self.rejected_path = f"{self.root}/rejected_rows"
-        self.commits_path = f"{self.root}/_commits"
+        self.commits_path = log or f"{self.root}/_commits"
 
     # -- reading -----------------------------------------------------------
     def commits(self) -> DataFrame:
-        schema = (
-            "load_id string, first_batch date, last_batch date, "
-            "rows_inserted bigint, rows_rejected bigint, batches array<date>, contents array<bigint>, "
-            "replaces array<string>, committed_at timestamp"
-        )
-        if not path_exists(self.spark, self.commits_path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).json(self.commits_path)
+        return records(self.spark, self.commits_path, HOURLY_RECORD)
 
     def committed_ids(self) -> list[str]:
         """Loads that hold the stored hours: committed, and not replaced by a rewrite of the table."""
@@ -139,14 +141,13 @@ class HourlyStore:
         """The stored hours as ``raw_weather`` rows: the same first deliveries under the API names."""
         return as_raw(self.hourly())
 
-    def write_raw(self, load_id: str) -> None:
-        """Add one load's hours to the stored ``raw_weather`` table; again for the same load replaces them."""
-        self.raw_of(load_id).write.mode("overwrite").parquet(f"{self.root}/raw_weather/load_id={load_id}")
-
     def raw_table(self) -> DataFrame:
-        """The stored ``raw_weather`` table."""
-        columns = LINEAGE_COLUMNS + RAW_WEATHER_COLUMNS + ["ingested_at"]
-        return self.spark.read.parquet(f"{self.root}/raw_weather").select(*dict.fromkeys(columns))
+        """The stored ``raw_weather`` table: hours of all committed loads that wrote it, as they were first stored."""
+        columns = list(dict.fromkeys(LINEAGE_COLUMNS + RAW_WEATHER_COLUMNS + ["ingested_at"]))
+        path = f"{self.root}/raw_weather"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], stored_schema(columns))
+        return self._scan(path, columns).join(self.commits().select("load_id").distinct(), "load_id", "left_semi").select(*columns)
 
     # -- writing -----------------------------------------------------------
     def write_load(
@@ -154,15 +155,18 @@ class HourlyStore:
         batch: DataFrame,
         load_id: str,
         run_ts: Column | None = None,
-        commit: bool = True,
-        batches: list[tuple[dt.date, int]] | None = None,
+        visible: bool = True,
+        batches: list[tuple[dt.date, int]] = (),
+        raw: bool = False,
     ) -> LoadResult:
         """Insert the new hours of one batch (or run of batches) and commit it.
 
         Rows failing the NOT NULL or length rules go to ``rejected_rows``
         instead. Within the batch the first delivery per key wins, and keys
         already stored are skipped. Writing overwrites this load's folders,
-        so redoing an interrupted load leaves no duplicates.
+        so redoing an interrupted load leaves no duplicates. With ``raw`` the
+        same hours go to the stored ``raw_weather`` table, under the same commit.
+        Without ``visible`` the caller commits the load by its ``record``.
         """
         run_ts = run_ts if run_ts is not None else F.localtimestamp()
         checked = rule_failures(nan_as_null(batch))
@@ -190,13 +194,15 @@ class HourlyStore:
         hourly_dir = f"{self.hourly_path}/load_id={load_id}"
         clustered.write.mode("overwrite").partitionBy("date").parquet(hourly_dir)
         rejected.write.mode("overwrite").parquet(f"{self.rejected_path}/load_id={load_id}")
+        if raw:
+            self.raw_of(load_id).write.mode("overwrite").parquet(f"{self.root}/raw_weather/load_id={load_id}")
         span = seen.get
         result = LoadResult(
             load_id, span.get("first_batch"), span.get("last_batch"),
             inserted_obs.get.get("rows", 0), span.get("rejected", 0),
         )
-        if commit:
-            self._commit(result, batches or [])
+        if visible:
+            commit(self.spark, self.commits_path, result.record(batches))
         return result
 
     def rewrite(self, rows: DataFrame, replaced: list[str]) -> str:
@@ -210,7 +216,7 @@ class HourlyStore:
         load_id = f"rewrite-{uuid.uuid4().hex[:12]}"
         folder = f"{self.hourly_path}/load_id={load_id}"
         clustered_by_date(rows).write.partitionBy("date").parquet(folder)
-        self._commit(LoadResult(load_id, None, None, 0, 0), [], replaced)
+        commit(self.spark, self.commits_path, LoadResult(load_id, None, None, 0, 0).record(replaces=replaced))
         return folder
 
     def compact(self) -> None:
@@ -219,16 +225,6 @@ class HourlyStore:
         if len(ids) > 1:
             self.rewrite(self.hourly(), ids)
 
-    def _commit(self, r: LoadResult, batches: list[tuple[dt.date, int]], replaces: list[str] | None = None) -> None:
-        record = self.spark.createDataFrame(
-            [(r.load_id, r.first_batch, r.last_batch, r.rows_inserted, r.rows_rejected,
-              [date for date, _ in batches], [content for _, content in batches], replaces or [])],
-            "load_id string, first_batch date, last_batch date, rows_inserted bigint, rows_rejected bigint, "
-            "batches array<date>, contents array<bigint>, replaces array<string>",
-        ).withColumn("committed_at", F.current_timestamp())
-        # One small file per commit, appended to a flat folder.
-        record.coalesce(1).write.mode("append").json(self.commits_path)
-
 
 def as_raw(hourly: DataFrame) -> DataFrame:
     """Stored hourly rows as raw-table rows: API names, ``ingested_at`` stamp."""

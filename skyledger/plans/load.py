@@ -13,16 +13,17 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.operators.daily import daily_summary
 from skyledger.operators.feed import nan_as_null
 from skyledger.operators.keyed import upsert
+from skyledger.plans.commits import DAILY_RECORD, commit, records
 from skyledger.plans.hourly import HourlyStore
 from skyledger.schemas import DAILY_MEASURES, STORED_DAILY_COLUMNS
-from skyledger.session import list_dirs, path_exists
+from skyledger.session import list_dirs
 
 SUMMARY_KEYS = ["city", "date"]
 DAILY_SCHEMA = T.StructType(
@@ -41,17 +42,26 @@ def month_of(date: Column) -> Column:
 
 
 class DailyTable:
-    """The daily summary table: month partitions written in committed epochs."""
+    """The daily summary table: month partitions written in committed epochs.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``log`` is the folder of the commit log, for tables that share one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, log: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.commits = f"{self.root}/_epochs"
+        self.log = log or f"{self.root}/_epochs"
+
+    def merges(self) -> DataFrame:
+        """The commit log: keys inserted, updated and rejected by each epoch."""
+        return records(self.spark, self.log, DAILY_RECORD)
+
+    def rejected(self, epoch: int) -> DataFrame:
+        """Keys that the merge of an epoch rejected, with the countries they were computed under."""
+        return self.spark.read.parquet(f"{self.root}/_rejected/epoch={epoch}")
 
     def _commit_log(self) -> list:
-        if not path_exists(self.spark, self.commits):
-            return []
-        return self.spark.read.schema("epoch int, full boolean").json(self.commits).collect()
+        return self.merges().select("epoch", "full").collect()
 
     def committed_epochs(self) -> list[int]:
         """Committed epochs from the newest full one on; older ones are superseded."""
@@ -95,8 +105,8 @@ class DailyTable:
         df = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
         return df.filter(wanted).select(*STORED_DAILY_COLUMNS)
 
-    def write_months(self, rows: DataFrame, changes: Observation | None = None, full: bool = False) -> int:
-        """Write whole months of rows as the next epoch, then commit it.
+    def write_months(self, rows: DataFrame, changes: Observation | None = None, full: bool = False, visible: bool = True) -> int:
+        """Write whole months of rows as the next epoch, then commit it if ``visible``.
 
         Every month present in ``rows`` replaces that month; months absent
         keep their earlier rows, unless ``full`` marks the epoch as holding
@@ -121,9 +131,8 @@ class DailyTable:
         ranged.select(*STORED_DAILY_COLUMNS, "month").write.mode("overwrite").partitionBy("month").parquet(
             f"{self.root}/epoch={e}"
         )
-        self.spark.createDataFrame([(e, full)], "epoch int, full boolean").coalesce(1).write.mode(
-            "append"
-        ).json(self.commits)
+        if visible:
+            commit(self.spark, self.log, {"epoch": e, "full": full})
         return e
 
     def ensure(self, initial: DataFrame | None = None) -> None:
@@ -147,8 +156,6 @@ def single_country_updates(updates: DataFrame, keys: list[str] = SUMMARY_KEYS) -
     A (city, date) computed under two countries would make the merge
     ambiguous, so all its rows are rejected into a report instead.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*keys)
     counted = updates.withColumn("_countries", F.size(F.collect_set("country").over(w)))
     accepted = counted.filter(F.col("_countries") == 1).drop("_countries")
@@ -167,6 +174,7 @@ class MergeResult:
     inserted: int
     updated: int
     rejected: DataFrame
+    record: dict
 
 
 def stored_daily_rows(stored: DataFrame) -> DataFrame:
@@ -189,28 +197,38 @@ def merge_daily(target: DataFrame, updates: DataFrame, run_ts: Column) -> tuple[
     return merged, rejected
 
 
-def upsert_daily(table: DailyTable, updates: DataFrame, run_ts: Column | None = None) -> MergeResult:
+def upsert_daily(table: DailyTable, updates: DataFrame, run_ts: Column | None = None, visible: bool = True) -> MergeResult:
     """Merge updates into the daily table, rewriting only the months they touch.
 
-    Stored rows of those months are read (partition-pruned), merged with the
-    accepted updates and written once as the next epoch, counting inserted
-    and updated keys during the write. The list of touched months is bounded
-    by the calendar.
+    The updates are worked out once and kept beside the table, with the keys that
+    were rejected. Stored rows of the touched months are read (partition-pruned),
+    merged with the accepted updates and written once as the next epoch, counting
+    inserted and updated keys during the write. The commit holds the counts. The
+    list of touched months is bounded by the calendar. Without ``visible`` the
+    caller commits the merge by its ``record``.
     """
     run_ts = run_ts if run_ts is not None else F.localtimestamp()
-    accepted, rejected = single_country_updates(updates)
+    epoch = table.version() + 1
+    staged = f"{table.root}/_updates/epoch={epoch}"
+    updates.write.mode("overwrite").parquet(staged)
+    accepted, rejected = single_country_updates(table.spark.read.schema(updates.schema).parquet(staged))
+    rejected.write.mode("overwrite").parquet(f"{table.root}/_rejected/epoch={epoch}")
+    rejected = table.rejected(epoch)
     months = [r.m for r in accepted.select(month_of(F.col("date")).alias("m")).distinct().collect()]
-    target = table.read(months)
     merged = upsert(
-        stored_daily_rows(target), accepted, SUMMARY_KEYS,
+        stored_daily_rows(table.read(months)), accepted, SUMMARY_KEYS,
         replace=DAILY_MEASURES, keep=["country"], stamp="computed_at", stamp_value=run_ts,
     )
-    if not months:
-        return MergeResult(table.read(), 0, 0, rejected)
-    changes = Observation(f"merge_{uuid.uuid4().hex[:8]}")
-    table.write_months(merged, changes)
-    by = changes.get
-    return MergeResult(table.read(), by.get("inserted", 0), by.get("updated", 0), rejected)
+    by = {}
+    if months:
+        changes = Observation(f"merge_{uuid.uuid4().hex[:8]}")
+        table.write_months(merged, changes, visible=False)
+        by = changes.get
+    counts = {"days_inserted": by.get("inserted", 0), "days_updated": by.get("updated", 0), "days_rejected": rejected.count()}
+    record = {"epoch": epoch, "full": False, **counts}
+    if visible:
+        commit(table.spark, table.log, record)
+    return MergeResult(table.read(), counts["days_inserted"], counts["days_updated"], rejected, record)
 
 
 def load_job(
@@ -228,8 +246,7 @@ def load_job(
     spark = store.spark
     daily.ensure(stored_daily_rows(stored_daily).select(*STORED_DAILY_COLUMNS))
     # Every run offers the whole batch; only keys not yet stored go in.
-    load = store.write_load(feed, f"run-{uuid.uuid4().hex[:12]}", run_ts)
-    store.write_raw(load.load_id)
+    load = store.write_load(feed, f"run-{uuid.uuid4().hex[:12]}", run_ts, raw=True)
     inserted_hours = load.rows_inserted
     result = upsert_daily(daily, daily_summary(store.hourly()), run_ts)
     hourly_total = store.hourly().count()

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from skyledger.plans import payloads as PL
 from skyledger.schemas import ANALYTICS_COLUMNS, DAILY_COLUMNS, HOURLY_COLUMNS, HOURLY_SCHEMA, OBSERVATION_SCHEMA
-from skyledger.session import new_workspace, path_exists
+from skyledger.session import new_workspace
 from skyledger.sources.tables import read_table
 from skyledger.streaming.hourly import run_hourly_stream
 from skyledger.streaming.payloads import run_payload_stream
@@ -32,8 +32,8 @@ def streaming_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_city_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "streaming_city_analytics")
     sink = run_hourly_stream(spark, _table(tables_dir, "observations"), root, analytics=True)
-    if path_exists(spark, sink.analytics_path):
-        return spark.read.parquet(sink.analytics_path).select(*ANALYTICS_COLUMNS)
+    if (found := sink.analytics()) is not None:
+        return found.select(*ANALYTICS_COLUMNS)
     # No batch stored an hour: the table was never written.
     fields = {f.name: f for f in HOURLY_SCHEMA.fields}
     empty = T.StructType(

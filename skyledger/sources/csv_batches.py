@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.schemas import HOURLY_SCHEMA
 
 # Keep names with leading or trailing spaces intact, and keep empty text
-# distinct from NULL (NULL is written as an empty field).
+# distinct from NULL, which is written as \N. Quotes in text are doubled.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
+    "quote": '"',
+    "escape": '"',
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
     "mode": "FAILFAST",
@@ -22,6 +24,31 @@ CSV_OPTIONS = {
 
 BATCH_COLUMN = "batch_date"
 
+# A record is one line, so line breaks in text are written as codes that start with a backslash.
+LINE_CODES = {"\\": "\\-", "\n": "\\n", "\r": "\\r"}
+
+
+def one_line(text: Column) -> Column:
+    for character, code in LINE_CODES.items():
+        text = F.replace(text, F.lit(character), F.lit(code))
+    return text
+
+
+def as_written(text: Column) -> Column:
+    for character, code in reversed(LINE_CODES.items()):
+        text = F.replace(text, F.lit(code), F.lit(character))
+    return text
+
+
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.withColumns({f.name: change(F.col(f.name)) for f in df.schema.fields if isinstance(f.dataType, T.StringType)})
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, base: str | None = None) -> DataFrame:
+    """Rows of a batch, or of all batches below ``base``, as they were before writing."""
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
+    return _texts((reader.option("basePath", base) if base else reader).csv(path), as_written)
+
 
 def batch_file_schema(extra: list[T.StructField] | None = None) -> T.StructType:
     """Columns stored in each CSV file (the batch date lives in the folder name)."""
@@ -35,7 +62,7 @@ def write_batches(df: DataFrame, path: str) -> None:
     so rewriting one day's batch leaves the others alone.
     """
     (
-        df.write.mode("overwrite")
+        _texts(df, one_line).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_OPTIONS)
         .partitionBy(BATCH_COLUMN)
@@ -65,11 +92,5 @@ def read_latest_batch(spark: SparkSession, path: str, file_schema: T.StructType)
     if not dates:
         raise FileNotFoundError(f"no CSV batch under {path}")
     newest = dates[-1]
-    df = (
-        spark.read.schema(file_schema)
-        .options(**CSV_OPTIONS)
-        .csv(f"{path.rstrip('/')}/{BATCH_COLUMN}={newest}")
-    )
-    from pyspark.sql import functions as F
-
+    df = read_csv(spark, f"{path.rstrip('/')}/{BATCH_COLUMN}={newest}", file_schema)
     return df.withColumn(BATCH_COLUMN, F.lit(newest).cast("date"))

@@ -44,12 +44,16 @@ def land(files: DataFrame, path: str) -> None:
 
 
 def read_landed(spark: SparkSession, path: str, fetch_date: dt.date | None = None) -> DataFrame:
-    """The latest record of each landed file; one fetch date reads one folder."""
+    """The latest record of each landed file; one fetch date reads one folder.
+
+    The latest landing is found from the small columns alone, so payload texts are
+    not grouped.
+    """
     reader = spark.read.schema(LANDED_SCHEMA).option("basePath", path)
     landed = reader.json(path if fetch_date is None else f"{path.rstrip('/')}/fetch_date={fetch_date.isoformat()}")
-    others = [c for c in LANDED_SCHEMA.fieldNames() if c not in ("file_name", "fetch_date")]
-    latest = F.max(F.struct("landed_at", *[c for c in others if c != "landed_at"])).alias("_last")
-    return landed.groupBy("file_name", "fetch_date").agg(latest).select("file_name", "fetch_date", *[f"_last.{c}" for c in others])
+    key = ["file_name", "fetch_date", "landed_at"]
+    latest = landed.groupBy(*key[:2]).agg(F.max("landed_at").alias("landed_at"))
+    return landed.join(latest, key, "left_semi").select(*LANDED_SCHEMA.fieldNames())
 
 
 def read_documents(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

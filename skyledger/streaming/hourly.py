@@ -16,6 +16,7 @@ from skyledger.operators.analytics import city_analytics
 from skyledger.operators.daily import DAILY_KEYS, daily_mean, daily_summary
 from skyledger.plans.hourly import HourlyStore
 from skyledger.schemas import OBSERVATION_SCHEMA
+from skyledger.session import list_dirs, path_exists
 from skyledger.sources.tables import stream_table
 from skyledger.streaming.daily import DailyByDate
 
@@ -45,7 +46,15 @@ class HourlyStreamSink:
             self.daily.write_dates(daily_summary(hours), epoch_id)
         if self.analytics_path is not None:
             rows = city_analytics(daily_mean(self.store.hourly()))
-            rows.write.mode("overwrite").parquet(self.analytics_path)
+            # The table before stays readable until the new one is whole.
+            rows.write.mode("overwrite").parquet(f"{self.analytics_path}/epoch={epoch_id}")
+
+    def analytics(self) -> DataFrame | None:
+        """The newest analytics table that was written to its end; None before the first."""
+        spark = self.store.spark
+        found = [int(name.removeprefix("epoch=")) for name in list_dirs(spark, self.analytics_path)]
+        whole = [e for e in found if path_exists(spark, f"{self.analytics_path}/epoch={e}/_SUCCESS")]
+        return spark.read.parquet(f"{self.analytics_path}/epoch={max(whole)}") if whole else None
 
 
 def run_hourly_stream(

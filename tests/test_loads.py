@@ -71,7 +71,7 @@ def test_restart_after_partial_load(spark, feed):
     load_feed(store, feed.filter(F.col("batch_date") < dt.date(2026, 3, 3)), batches_per_load=1)
     # stopped inside the second load: part of it written, never committed
     part = feed.filter((F.col("batch_date") == dt.date(2026, 3, 3)) & (F.col("city") == "Alpha"))
-    store.write_load(part, "20260303-20260303", commit=False)
+    store.write_load(part, "20260303-20260303", visible=False)
     assert store.hourly().count() == 3 * 12  # uncommitted rows are invisible
     load_feed(store, feed, batches_per_load=1)
     final = store.hourly()
@@ -79,6 +79,16 @@ def test_restart_after_partial_load(spark, feed):
     assert _rows(final) == _rows(stored_hours(feed))
 
 
+def test_stop_before_the_commit_leaves_both_tables_short(spark, feed):
+    store = HourlyStore(spark, _root(spark, "raw"))
+    store.write_load(feed, "first", visible=False, raw=True)
+    assert store.hourly().isEmpty() and store.raw_table().isEmpty()
+    store.write_load(feed, "second", raw=True)
+    assert store.hourly().count() == store.raw_table().count() == 72
+    store.rewrite(store.hourly(), store.committed_ids())
+    assert store.hourly().count() == store.raw_table().count() == 72
+
+
 def test_batch_delivered_late_is_loaded(spark, feed):
     store = HourlyStore(spark, _root(spark, "late"))
     middle = F.col("batch_date") == dt.date(2026, 3, 3)
@@ -142,6 +152,10 @@ def test_upsert_rejects_key_with_two_countries(spark):
     result = upsert_daily(table, updates)
     assert [r.city for r in result.table.collect()] == ["Y"]
     assert [(r.city, r.countries) for r in result.rejected.collect()] == [("X", ["A", "B"])]
+    # The report stays with the table.
+    last = table.merges().orderBy(F.desc("epoch")).first()
+    assert (last.days_inserted, last.days_updated, last.days_rejected) == (1, 0, 1)
+    assert [r.city for r in table.rejected(last.epoch).collect()] == ["X"]
 
 
 def test_csv_batches_round_trip(spark, feed):
@@ -162,6 +176,17 @@ def test_csv_batches_round_trip(spark, feed):
     assert "Beta " in {r.city for r in back.collect()}  # trailing space kept
 
 
+def test_csv_keeps_odd_text(spark):
+    # Names made up to hold what CSV files use themselves.
+    names = ["", None, "a\nb", "\r\n", "\\n", "\\N", "\\-", 'say "x"', '"', ",", " x ", "\t", "#c", "é\u2028"]
+    rows = [(k, dt.date(2026, 1, 1), name, None if name is None else float(k)) for k, name in enumerate(names)]
+    path = f"{_root(spark, 'csv')}/batches"
+    csv_batches.write_batches(spark.createDataFrame(rows, "seq int, batch_date date, city string, value double"), path)
+    schema = T.StructType([T.StructField("seq", T.IntegerType()), T.StructField("city", T.StringType()), T.StructField("value", T.DoubleType())])
+    back = csv_batches.read_latest_batch(spark, path, schema).select("seq", "batch_date", "city", "value")
+    assert sorted(map(tuple, back.collect())) == rows
+
+
 def test_jdbc_round_trip(spark):
     from skyledger.operators.analytics import city_analytics
 
@@ -203,8 +228,7 @@ def test_stream_in_several_batches_with_restart(spark, feed, tmp_path):
     want = D.daily_summary(stored_hours(feed))
     got = sink.daily.read().select(*want.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    analytics = spark.read.parquet(sink.analytics_path)
-    assert analytics.count() == want.count()
+    assert sink.analytics().count() == want.count()
 
 
 def test_upsert_rewrites_only_touched_months(spark):

@@ -30,3 +30,11 @@ def test_hourly_daily_and_analytics_streams(spark, small_dir, tmp_path):
 def test_payload_stream(spark, small_dir, tmp_path):
     tables = _folder(spark, small_dir, tmp_path, "responses", "locations")
     _same(streams.streaming_payload_ingest(spark, tables), payloads.flatten_payloads(spark, tables))
+
+
+def test_streams_of_single_files(spark, small_dir):
+    """The tables as they are delivered: each one file, beside others."""
+    _same(streams.streaming_hourly_load(spark, small_dir), weather.enrich_hourly(spark, small_dir))
+    _same(streams.streaming_daily_summary(spark, small_dir), weather.daily_summary(spark, small_dir))
+    _same(streams.streaming_city_analytics(spark, small_dir), storage.city_analytics(spark, small_dir))
+    _same(streams.streaming_payload_ingest(spark, small_dir), payloads.flatten_payloads(spark, small_dir))
