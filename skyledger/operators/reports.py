@@ -8,6 +8,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions import exact_mean
 from skyledger.schemas import PRECIPITATION_LABELS, WIND_LABELS
 
 
@@ -252,3 +253,52 @@ def city_report_card(
         F.coalesce("anomaly_days", F.lit(0)).cast("bigint").alias("anomaly_days"),
         "first_date", "last_date",
     )
+
+
+def daily_sketches(hourly: DataFrame, k: int = 1024) -> DataFrame:
+    """A mergeable quantile summary of each city's temperatures per date.
+
+    ``k`` bounds the size of a summary and the error of what is merged from it:
+    about 0.3 percentage points in rank for 1024. Several summaries of one date,
+    as from late hours, merge like those of several dates.
+    """
+    known = hourly.where("temperature_celsius IS NOT NULL")
+    return known.groupBy("city", "date").agg(F.kll_sketch_agg_double("temperature_celsius", F.lit(k)).alias("sketch"))
+
+
+def percentiles(sketches: DataFrame, by: list[str], percents: Sequence[int] = (5, 50, 95)) -> DataFrame:
+    """Percentiles of temperature over any rows of ``daily_sketches``, with the number of hours behind them."""
+    merged = sketches.groupBy(*by).agg(F.kll_merge_agg_double("sketch").alias("_all"))
+    found = [F.kll_sketch_get_quantile_double("_all", F.lit(p / 100)).alias(f"p{p:02}") for p in percents]
+    return merged.select(*by, F.kll_sketch_get_n_double("_all").alias("hours"), *found)
+
+
+#: Columns that define the groups of each level of the climate report.
+CLIMATE_LEVELS = {"city": ["city", "country"], "country": ["country"], "month": ["year", "month"], "country_month": ["country", "year", "month"], "all": []}
+
+
+def climate_subtotals(hourly: DataFrame) -> DataFrame:
+    """Climate of each city, country, month, country and month, and of all, in one pass over grouping sets.
+
+    Every day of a place weighs the same. Days are first summed up by place and month,
+    so the levels are made from few rows.
+    """
+    days = hourly.groupBy("city", "country", "date").agg(
+        exact_mean("temperature_celsius").alias("t"), F.sum("precipitation_mm").alias("rain"), F.max("wind_speed_kmh").alias("wind")
+    )
+    months = days.groupBy("city", "country", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.count("*").alias("days"), F.count("t").alias("known"), F.sum("t").alias("t"), F.sum("rain").alias("rain"), F.max("wind").alias("wind")
+    )
+    groups = ["city", "country", "year", "month"]
+    # The place is counted by a copy, as grouping columns are NULL above their level.
+    months = months.withColumn("place", F.struct("city", "country"))
+    # grouping() is 1 for a column that does not define the group.
+    level = F.concat(*[F.grouping(c).cast("string") for c in groups])
+    names = {"".join(str(int(c not in own)) for c in groups): name for name, own in CLIMATE_LEVELS.items()}
+    name = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    found = months.groupingSets([[F.col(c) for c in own] for own in CLIMATE_LEVELS.values()], *groups).agg(
+        level.alias("_level"), F.count_distinct("place").alias("places"), F.sum("days").alias("days"),
+        (F.sum("t") / F.nullif(F.sum("known"), F.lit(0))).alias("avg_temperature"),
+        F.coalesce(F.sum("rain"), F.lit(0.0)).alias("total_precipitation"), F.max("wind").alias("max_wind_speed"),
+    )
+    return found.select(name[F.col("_level")].alias("level"), *groups, "places", "days", "avg_temperature", "total_precipitation", "max_wind_speed")

@@ -11,6 +11,8 @@ from skyledger.session import new_workspace
 from skyledger.sources.tables import read_table
 from skyledger.streaming.hourly import run_hourly_stream
 from skyledger.streaming.payloads import run_payload_stream
+from skyledger.streaming.requests import watch_replies
+from skyledger.streaming.silences import watch_silences
 
 
 def _table(tables_dir: str, name: str) -> str:
@@ -67,3 +69,18 @@ def streaming_payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         PL.flatten_checked,
     )
     return sink.read(spark, "flattened", FLAT_SCHEMA).select("response_id", "position", *PL.FLAT_COLUMNS)
+
+
+def silent_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences of more than seven days of each city, raised while the feed streams in."""
+    root = new_workspace(spark, "silent_places")
+    return watch_silences(spark, _table(tables_dir, "observations"), root).silences()
+
+
+def unanswered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned requests without a usable reply 15 minutes into their run; at the end of the streams every run's time is up."""
+    root = new_workspace(spark, "unanswered_requests")
+    runs, replies = _table(tables_dir, "fetch_runs"), _table(tables_dir, "responses")
+    monitor = watch_replies(spark, runs, replies, read_table(spark, tables_dir, "locations"), root)
+    monitor.judge()
+    return monitor.report.read()
