@@ -41,5 +41,4 @@ def temperature_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def climate_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One climate report with subtotals by city, country, month, country and month, and overall."""
-    readings = [*weather.TEMPERATURE, "precipitation", "wind_speed_10m"]
-    return reports.climate_subtotals(weather.hourly(spark, tables_dir, readings))
+    return reports.climate_subtotals(weather.hourly(spark, tables_dir, weather.CLIMATE))

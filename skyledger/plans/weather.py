@@ -38,6 +38,8 @@ CORRELATION_MEASURES = {
 
 
 TEMPERATURE = ["temperature_2m"]
+# Readings behind the reports that combine temperature, rain and wind.
+CLIMATE = ["temperature_2m", "precipitation", "wind_speed_10m"]
 
 
 def hourly(spark: SparkSession, tables_dir: str, readings: list[str] | None = None) -> DataFrame:
@@ -100,7 +102,7 @@ def hottest_city_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = hourly(spark, tables_dir)
+    h = hourly(spark, tables_dir, CLIMATE)
     return R.anomaly_report(analytics_from_hourly(h), D.daily_summary(h))
 
 
@@ -131,7 +133,7 @@ def precipitation_distribution(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def monthly_city_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = hourly(spark, tables_dir)
+    h = hourly(spark, tables_dir, CLIMATE)
     return R.monthly_city_climate(D.daily_summary(h), analytics_from_hourly(h))
 
 
@@ -146,30 +148,30 @@ def trailing_week_city_report(
     if anchor is None:
         # The newest stored date; one scalar computed without a shuffle.
         anchor = accepted_rows(feed).agg(F.max(F.to_date("time"))).first()[0]
-    return R.trailing_week_report(D.daily_summary(stored_hours(feed)), F.lit(anchor), lag)
+    return R.trailing_week_report(D.daily_summary(stored_hours(feed, CLIMATE)), F.lit(anchor), lag)
 
 
 def city_avg_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.city_avg_temperature(daily_summary(spark, tables_dir))
+    return R.city_avg_temperature(daily_mean(spark, tables_dir))
 
 
 def city_total_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.city_total_precipitation(daily_summary(spark, tables_dir))
+    return R.city_total_precipitation(D.daily_summary(hourly(spark, tables_dir, ["precipitation"])))
 
 
 def city_day_night(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.city_day_night(daily_summary(spark, tables_dir))
+    return R.city_day_night(D.daily_summary(hourly(spark, tables_dir, TEMPERATURE)))
 
 
 def city_report_card(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = hourly(spark, tables_dir)
+    h = hourly(spark, tables_dir, CLIMATE)
     return R.city_report_card(D.daily_summary(h), R.wind_distribution(h), analytics_from_hourly(h))
 
 
 def city_temperature_trend(
     spark: SparkSession, tables_dir: str, city: str = DEFAULT_TREND_CITY
 ) -> DataFrame:
-    return R.city_trend(daily_summary(spark, tables_dir), city)
+    return R.city_trend(daily_mean(spark, tables_dir), city)
 
 
 def hourly_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

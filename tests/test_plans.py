@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from skyledger.operators import daily as D
 from skyledger.operators.analytics import city_analytics
 from skyledger.plans import weather
 from skyledger.plans.hourly import stored_hours
+from skyledger.schemas import API_MEASURES
 from skyledger.session import new_workspace
 from skyledger.sources.tables import read_observations
 
@@ -34,3 +39,13 @@ def test_reports_stay_in_the_jvm(spark, small_dir):
     for fn in (weather.daily_summary, weather.correlation_matrix, weather.city_report_card,
                weather.dropped_revisions, weather.wind_distribution):
         assert "EvalPython" not in plan_text(fn(spark, small_dir))
+
+
+@pytest.mark.parametrize("report, readings", [
+    ("city_avg_temperature", weather.TEMPERATURE), ("city_total_precipitation", ["precipitation"]), ("city_day_night", weather.TEMPERATURE),
+    ("city_temperature_trend", weather.TEMPERATURE), ("city_report_card", weather.CLIMATE), ("monthly_city_climate", weather.CLIMATE),
+    ("trailing_week_city_report", weather.CLIMATE), ("anomaly_report", weather.CLIMATE),
+])
+def test_reports_scan_only_the_readings_they_use(spark, small_dir, report, readings):
+    scans = re.findall(r"FileScan parquet \[([^]]*)", plan_text(getattr(weather, report)(spark, small_dir)))
+    assert set(re.findall(r"\w+", " ".join(scans))) & set(API_MEASURES) == set(readings)
