@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import functools
 import html
+import itertools
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,18 +28,25 @@ from skyledger.sources.tables import read_table
 _TOKENS = re.compile(
     r"<!--.*?(?:-->|$)|<svg(?:\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*)?/>"
     r"|<(script|style|noscript|template|textarea|title|svg|iframe|select)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<",
+    # A quote matters only as the start of a value; elsewhere it is a stray character.
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?/][^>]*>|[^<]+|<",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_CUT_OFF = re.compile(r"<[a-zA-Z/!?].*", re.S)
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: An element that ends when the next of its kind, or of another of its set, begins.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _TAGS = ["article main", "nav", "header", "footer", "aside", "form button input label", "p blockquote pre", "h1 h2 h3 h4 h5 h6", "ul ol li dl", "div section", "a", "html body"]
 _TAG_KIND = {tag: k for k, tags in enumerate(_TAGS) for tag in tags.split()}
-_GOOD = re.compile(r"article|content|main|post|entry|story|text|body")
-_BAD = re.compile(r"nav|menu|head|foot|side|\bads?\b|advert|sponsor|promo|banner|cookie|notice|consent|alert|comment|response|share|social|related|widget|subscribe|newsletter|search|login|breadcrumb|tags|pagination|copyright")
+#: Whole words of class names, ids and roles.
+_GOOD = re.compile(r"\b(?:article|content|main|post|entry|story|text|body)\b")
+_BAD = re.compile(
+    r"\b(?:nav|navbar|navigation|menu|header|masthead|footer|side|sidebar|ads?|adverts?|advertisement|sponsor|sponsored|promo|banner|cookies?|notice|consent|alert|"
+    r"comments?|responses?|share|sharing|social|related|widget|subscribe|newsletter|search|login|breadcrumbs?|tags|pagination|copyright)\b"
+)
+_CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])|_")
 
 
 class Page:
@@ -48,7 +57,17 @@ class Page:
         #: (element, text, whether a new block begins before it)
         self.texts: list[tuple[int, str, bool]] = []
         stack, gap = [0], True
-        for token in _TOKENS.finditer(source):
+        #: Open elements by tag, so that the stack is only searched for what is in it.
+        waiting: Counter[str] = Counter()
+
+        def end(at: int) -> None:
+            waiting.subtract(self.tag[k] for k in stack[at:])
+            del stack[at:]
+
+        # A tag that the end of the page cuts off is no text.
+        whole = source[: source.rfind(">") + 1]
+        rest = source[len(whole) :]
+        for token in itertools.chain(_TOKENS.finditer(whole), _TOKENS.finditer(_CUT_OFF.sub("", rest))):
             close, tag, attributes = token.group(2, 3, 4)
             if tag is None:
                 text = token.group()
@@ -59,26 +78,27 @@ class Page:
             tag = tag.lower()
             gap |= tag not in _INLINE
             if close:
-                at = next((k for k in range(len(stack) - 1, 0, -1) if self.tag[stack[k]] == tag), 0)
-                if at:
-                    del stack[at:]
+                if waiting[tag]:
+                    end(next(k for k in range(len(stack) - 1, 0, -1) if self.tag[stack[k]] == tag))
             elif tag == "html":
                 continue
             elif tag not in _VOID:
                 ends = _ENDED_BY.get(tag) or ({"p"} if tag not in _INLINE else ())
-                for k in range(len(stack) - 1, 0, -1):
+                for k in range(len(stack) - 1, 0, -1) if any(waiting[t] for t in ends) else ():
                     if self.tag[stack[k]] in ends:
-                        del stack[k:]
+                        end(k)
                         break
                     if self.tag[stack[k]] not in _INLINE:
                         break
-                names = " ".join(m.strip("\"'") for m in _NAMES.findall(attributes)).lower() if attributes else ""
+                # What a whole page is called says nothing of its parts.
+                names = _CAMEL.sub("-", " ".join(m.strip("\"'") for m in _NAMES.findall(attributes))).lower() if attributes and tag != "body" else ""
                 self.tag.append(tag)
                 self.parent.append(stack[-1])
                 self.names.append(names)
                 self.other.append("data-other" in attributes)
                 if not attributes.endswith("/"):
                     stack.append(len(self.tag) - 1)
+                    waiting[tag] += 1
 
     def features(self) -> np.ndarray:
         n = len(self.tag)
@@ -105,14 +125,20 @@ class Page:
         good = np.array([bool(_GOOD.search(x)) for x in self.names], float)
         bad = np.array([bool(_BAD.search(x)) for x in self.names], float)
         around_bad, around_good = bad.copy(), good + (kind == 0)
+        # Which of the two the nearest element with such a name is, and how much of an element's text lies in good ones.
+        nearest = np.where(around_good > 0, 1.0, -bad)
+        held = np.where(around_good > 0, chars, 0.0)
+        for k in range(n - 1, 0, -1):
+            held[self.parent[k]] = max(held[self.parent[k]], held[k])
         outer = np.isin(kind, (1, 2, 3, 4, 5)).astype(float)
         for k in range(1, n):
             p = self.parent[k]
             around_bad[k] += around_bad[p]
             around_good[k] += around_good[p]
             outer[k] += outer[p]
+            nearest[k] = nearest[k] or nearest[p]
         return np.column_stack([
-            *(kind == k for k in range(len(_TAGS))), good, bad, around_good, around_bad, outer,
+            *(kind == k for k in range(len(_TAGS))), good, bad, around_good, around_bad, outer, nearest, held / (chars + 1),
             np.log1p(chars), chars / size, links / (chars + 1), marks / (chars + 1), chars / (chars[0] + 1), chars / (chars[parent] + 1),
             np.log1p(size), children, depth, place, children[parent] - place,
         ]).astype(float)
@@ -155,11 +181,11 @@ def article_elements(page: Page) -> np.ndarray:
 
 
 @functools.lru_cache(maxsize=2)
-def trained(pages: int = 300) -> BoostedTrees:
+def trained(pages: int = 500) -> BoostedTrees:
     """Trees fitted on `pages` annotated layouts."""
     examples = [Page(layout(seed)) for seed in range(pages)]
     x = np.concatenate([p.features() for p in examples])
-    return BoostedTrees().fit(x, np.concatenate([article_elements(p) for p in examples]).astype(float))
+    return BoostedTrees(trees=80, depth=4).fit(x, np.concatenate([article_elements(p) for p in examples]).astype(float))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", model: BoostedTrees | None = None) -> DataFrame:

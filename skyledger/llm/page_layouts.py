@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 
+_AROUND = "wrapper container page row site has-sidebar right-sidebar header-fixed with-menu research inside-article no-ads search-results main-wrap social-site".split()
 _SYLLABLES = "an be ti on er sa lo mi ver den tre qua os el ra".split()
 
 
@@ -55,10 +56,13 @@ def layout(seed: int) -> str:
             body.append(_other(rng, rng.choice(["advert", "share", "form"])))
     title = f"<h1>{_words(rng, 2, 10)}</h1>" if rng.random() < 0.8 else ""
     tag, name = rng.choice([("article", ""), ("article", ' class="post"'), ("main", ""), *(("div", f' class="{n}"') for n in ("content", "article-body", "post-content", "entry", "story", "text")), ("div", ' id="main"'), ("section", ' class="article"')])
-    article = f"<{tag}{name}>{title}{''.join(body)}</{tag}>"
+    if rng.random() < 0.3:
+        tag, name = "div", ""
+    article = f"{title}{''.join(body)}" if rng.random() < 0.15 else f"<{tag}{name}>{title}{''.join(body)}</{tag}>"
     before = [_other(rng, k) for k in ("header", "menu", "notice", "advert", "share") if rng.random() < 0.5]
     after = [_other(rng, k) for k in ("side", "comments", "form", "advert", "footer", "notice") if rng.random() < 0.5]
     inner = "".join([*before, article, *after])
-    if rng.random() < 0.4:
-        inner = f'<div class="{rng.choice(["wrapper", "container", "page", "row"])}">{inner}</div>'
+    # Elements around the whole page are often called after a part of it.
+    for _ in range(rng.choice([0, 0, 1, 1, 2])):
+        inner = f'<div class="{rng.choice(_AROUND)}">{inner}</div>'
     return f"<!DOCTYPE html><html><head><title>{_words(rng, 2, 6)}</title><style>p{{}}</style></head><body>{inner}</body></html>"

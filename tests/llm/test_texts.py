@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -104,3 +105,32 @@ def test_quality_without_labels_uses_fixed_limits(make_docs, spark):
     rows = [(1, " ".join(f"w{k}" for k in range(30))), (2, "too short"), (3, "one two three four five six " * 9), (4, None)]
     assert {r.id: r.kept for r in judge_quality(spark, make_docs(rows), labels).collect()} == {1: True, 2: False, 3: False, 4: False}
     assert judge_quality(spark, make_docs([]), labels).isEmpty()
+
+
+def _text(source):
+    page = Page(source)
+    return " ".join(page.blocks(page.chosen(trained().margin(page.features()))))
+
+
+@pytest.mark.parametrize("name", "right-sidebar header-fixed research inside-article hasMenu wrapper".split())
+def test_names_of_whole_pages_drop_no_article(name):
+    article = "".join(f"<p>Paragraph {k} tells of the weather in the hills, and of rain.</p>" for k in range(40))
+    pages = [
+        f'<body class="{name}"><div>{article}</div></body>', f'<body><div class="{name}">{article}</div></body>',
+        f'<div id="{name}"><nav><a href="/">Home</a></nav><article>{article}</article><footer>Imprint</footer></div>',
+    ]
+    for page in pages:
+        found = _text(page)
+        assert found.count("Paragraph") == 40 and "Home" not in found and "Imprint" not in found and "<" not in found
+
+
+def test_broken_tags_are_no_text():
+    assert _text("""<article><p title="5" wide">One place, and rain.</p><p class='a" b>Two places, and snow.</p></article>""") == "One place, and rain. Two places, and snow."
+    assert _text('<article><p>One place, and rain.</p></article><p class="cut') == "One place, and rain."
+
+
+@pytest.mark.parametrize("tag", ["<p>", "<b>", "<div>", "<b><p>", '<p class="x ', "</i>", '<a href="x>'])
+def test_time_grows_with_the_number_of_open_tags(tag):
+    began = time.process_time()
+    Page("<body>" + tag * 20_000)
+    assert time.process_time() - began < 1
