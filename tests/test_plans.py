@@ -46,6 +46,8 @@ def test_reports_stay_in_the_jvm(spark, small_dir):
     ("city_temperature_trend", weather.TEMPERATURE), ("city_report_card", weather.CLIMATE), ("monthly_city_climate", weather.CLIMATE),
     ("trailing_week_city_report", weather.CLIMATE), ("anomaly_report", weather.CLIMATE),
 ])
-def test_reports_scan_only_the_readings_they_use(spark, small_dir, report, readings):
+def test_reports_scan_only_the_readings_they_use(spark, small_dir, monkeypatch, report, readings):
+    # Positions are given to checkpointed rows, whose plan shows no scan.
+    monkeypatch.setattr("skyledger.operators.reports.leaderboard", lambda df, order: df)
     scans = re.findall(r"FileScan parquet \[([^]]*)", plan_text(getattr(weather, report)(spark, small_dir)))
     assert set(re.findall(r"\w+", " ".join(scans))) & set(API_MEASURES) == set(readings)
