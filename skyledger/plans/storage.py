@@ -180,7 +180,9 @@ def city_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_batch_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every feed row enriched as CSV batches; read the newest back."""
     path = f"{new_workspace(spark, 'latest_batch_roundtrip')}/hourly_csv"
-    rows = enrich(nan_as_null(read_observations(spark, tables_dir)), keep=["seq", "batch_date"])
+    # The write needs rows in the order of their batches; sorted before they gain columns, they take less room.
+    feed = read_observations(spark, tables_dir).drop("received_at").sortWithinPartitions(csv_batches.BATCH_COLUMN)
+    rows = enrich(nan_as_null(feed), keep=["seq", "batch_date"])
     csv_batches.write_batches(rows, path)
     schema = csv_batches.batch_file_schema([T.StructField("seq", T.LongType())])
     back = csv_batches.read_latest_batch(spark, path, schema)

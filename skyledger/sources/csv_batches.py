@@ -22,6 +22,10 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# Readings repeat so much that compressed files are a fraction of the size. Readers take
+# a compressed file as a whole, so a large batch comes in several files.
+FILE_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "1000000"}
+
 BATCH_COLUMN = "batch_date"
 
 # A record is one line, so line breaks in text are written as codes that start with a backslash.
@@ -56,7 +60,7 @@ def batch_file_schema(extra: list[T.StructField] | None = None) -> T.StructType:
 
 
 def write_batches(df: DataFrame, path: str) -> None:
-    """Write rows as CSV with a header, one folder per batch date.
+    """Write rows as compressed CSV with a header, one folder per batch date.
 
     Only the batch dates present are replaced (dynamic partition overwrite),
     so rewriting one day's batch leaves the others alone.
@@ -64,7 +68,7 @@ def write_batches(df: DataFrame, path: str) -> None:
     (
         _texts(df, one_line).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_OPTIONS)
+        .options(**CSV_OPTIONS, **FILE_OPTIONS)
         .partitionBy(BATCH_COLUMN)
         .csv(path)
     )

@@ -7,6 +7,7 @@ overlap, re-send hours, revise one reading and carry a repeated local hour.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,6 +177,14 @@ def test_csv_batches_round_trip(spark, feed):
     assert "Beta " in {r.city for r in back.collect()}  # trailing space kept
 
 
+def test_csv_batches_are_compressed(spark):
+    path = f"{_root(spark, 'csv')}/batches"
+    rows = spark.range(0, 50_000, 1, 1).selectExpr("id AS seq", "DATE'2026-01-01' AS batch_date", "'Valmora' AS city")
+    csv_batches.write_batches(rows, path)
+    files = [f for f in Path(path.removeprefix("file:"), "batch_date=2026-01-01").iterdir() if f.name.startswith("part-")]
+    assert 0 < sum(f.stat().st_size for f in files) < 50_000 * len("10000,Valmora\n") / 2
+
+
 def test_csv_keeps_odd_text(spark):
     # Names made up to hold what CSV files use themselves.
     names = ["", None, "a\nb", "\r\n", "\\n", "\\N", "\\-", 'say "x"', '"', ",", " x ", "\t", "#c", "é\u2028"]
