@@ -9,7 +9,7 @@ from skyledger.functions import date_window, exact_mean
 from skyledger.operators import places as P
 from skyledger.operators.enrich import enrich
 from skyledger.operators.feed import nan_as_null
-from skyledger.operators.keyed import first_per_key
+from skyledger.operators.keyed import first_per_hour
 from skyledger.plans.hourly import ARRIVAL_ORDER, clustered_by_date
 from skyledger.schemas import HOURLY_COLUMNS
 from skyledger.session import new_workspace
@@ -19,7 +19,7 @@ from skyledger.sources.tables import read_observations, read_table
 def rebuild_by_location(feed: DataFrame, locations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The hourly table keyed by (location_id, time), and the rows set aside with their reason."""
     assigned = P.assign_locations(nan_as_null(feed), locations)
-    first = first_per_key(assigned.where("reason IS NULL").drop("reason"), ["location_id", "time"], ARRIVAL_ORDER)
+    first = first_per_hour(assigned.where("reason IS NULL").drop("reason"), "location_id", ARRIVAL_ORDER)
     named = first.drop("city", "country").join(locations.select("location_id", F.col("name").alias("city"), "country"), "location_id")
     return enrich(named, keep=["location_id"]), assigned.where("reason IS NOT NULL").drop("location_id")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import takewhile
 
 import pytest
 
@@ -51,3 +52,12 @@ def test_reports_scan_only_the_readings_they_use(spark, small_dir, monkeypatch,
     monkeypatch.setattr("skyledger.operators.reports.leaderboard", lambda df, order: df)
     scans = re.findall(r"FileScan parquet \[([^]]*)", plan_text(getattr(weather, report)(spark, small_dir)))
     assert set(re.findall(r"\w+", " ".join(scans))) & set(API_MEASURES) == set(readings)
+
+
+@pytest.mark.parametrize("query", [weather.enrich_hourly, weather.daily_summary, weather.correlation_matrix, weather.monthly_city_climate])
+def test_no_scan_task_sorts_its_rows(spark, small_dir, query):
+    # Dense files have very many rows a task: rows are sorted after the first shuffle only.
+    lines = plan_text(query(spark, small_dir)).split("\n")
+    for scan in (k for k, line in enumerate(lines) if "FileScan" in line):
+        steps = list(takewhile(lambda line: "Exchange" not in line, reversed(lines[:scan])))
+        assert len(steps) < scan and not any("Sort" in step for step in steps)
