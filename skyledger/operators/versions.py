@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.enrich import rename_measures
-from skyledger.operators.keyed import first_per_key
+from skyledger.operators.keyed import by_day, first_per_key
 from skyledger.schemas import API_MEASURES, MEASURE_RENAMES
 
 
@@ -19,8 +19,9 @@ def reading_versions(feed: DataFrame) -> DataFrame:
     readings for which it has a value, and opens a version if that changes any. Of
     deliveries received together the one with the lowest seq counts.
     """
-    distinct = first_per_key(feed.select("city", "country", "time", "received_at", "seq", *API_MEASURES), ["city", "time", "country", "received_at"], ["seq"])
-    hour = Window.partitionBy("city", "time").orderBy("received_at", "seq")
+    days = by_day(feed.select("city", "country", "time", "received_at", "seq", *API_MEASURES), "city")
+    distinct = first_per_key(days, ["city", "_day", "time", "country", "received_at"], ["seq"])
+    hour = Window.partitionBy("city", "_day", "time").orderBy("received_at", "seq")
     own = distinct.withColumn("_country", F.first("country").over(hour)).where("country = _country")
     known = own.withColumns({m: F.last(m, ignorenulls=True).over(hour) for m in API_MEASURES})
     readings = F.struct(*API_MEASURES)
