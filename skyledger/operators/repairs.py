@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.keyed import by_day
 from skyledger.schemas import API_MEASURES, DAILY_MEASURES
 
 
@@ -13,12 +14,12 @@ def fill_missing_readings(hours: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     ``hours`` has the feed's column names. Each NULL reading takes the earliest
     delivered value for the same city, country and time; a reading that has a
-    value never changes. Adds ``filled``, the number of readings filled. Values
-    are reduced to one per hour before the shuffle, however often it was delivered.
+    value never changes. Adds ``filled``, the number of readings filled.
     """
     keys = ["city", "country", "time"]
     earliest = [F.min(F.when(F.col(m).isNotNull(), F.struct("received_at", "seq", m)))[m].alias(f"_{m}") for m in API_MEASURES]
-    joined = hours.join(deliveries.groupBy(*keys).agg(*earliest), keys, "left")
+    found = by_day(deliveries, "city").groupBy(*keys, "_day").agg(*earliest)
+    joined = hours.join(found, keys, "left")
     filled = sum((F.col(m).isNull() & F.col(f"_{m}").isNotNull()).cast("int") for m in API_MEASURES)
     mended = joined.withColumn("filled", filled).withColumns({m: F.coalesce(m, f"_{m}") for m in API_MEASURES})
     return mended.select(*hours.columns, "filled")
