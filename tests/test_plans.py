@@ -6,11 +6,12 @@ import re
 from itertools import takewhile
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.operators import daily as D
 from skyledger.operators.analytics import city_analytics
 from skyledger.plans import weather
-from skyledger.plans.hourly import stored_hours
+from skyledger.plans.hourly import clustered_by_date, stored_hours
 from skyledger.schemas import API_MEASURES
 from skyledger.session import new_workspace
 from skyledger.sources.tables import read_observations
@@ -61,3 +62,16 @@ def test_no_scan_task_sorts_its_rows(spark, small_dir, query):
     for scan in (k for k, line in enumerate(lines) if "FileScan" in line):
         steps = list(takewhile(lambda line: "Exchange" not in line, reversed(lines[:scan])))
         assert len(steps) < scan and not any("Sort" in step for step in steps)
+
+
+def test_rows_are_worked_out_once_for_a_write_by_date(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(day):
+        seen.add(1)
+        return day
+
+    rows = spark.range(1000).select("id", F.udf(counted, "long")(F.col("id") % 5).alias("date"))
+    path = f"{new_workspace(spark, 'once')}/rows"
+    clustered_by_date(rows).write.partitionBy("date").parquet(path)
+    assert seen.value == spark.read.parquet(path).count() == 1000
