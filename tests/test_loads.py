@@ -67,6 +67,17 @@ def test_batch_by_batch_equals_all_at_once(spark, feed):
     assert load_feed(one, feed, batches_per_load=1) == []  # all committed: nothing to redo
 
 
+def test_load_reads_only_the_stored_dates_that_it_may_repeat(spark, feed):
+    store = HourlyStore(spark, _root(spark, "near"))
+    later = feed.withColumn("time", F.expr("time + interval 3 days"))
+    store.write_load(feed, "first")
+    store.write_load(later, "later")
+    files = store.stored_near(later, "new").inputFiles()
+    assert files and all("load_id=later/date=2026-03-0" in f for f in files)
+    assert store.stored_near(later, "later") is None
+    assert store.write_load(feed.unionByName(later), "again").rows_inserted == 0
+
+
 def test_restart_after_partial_load(spark, feed):
     store = HourlyStore(spark, _root(spark, "resume"))
     load_feed(store, feed.filter(F.col("batch_date") < dt.date(2026, 3, 3)), batches_per_load=1)
