@@ -14,7 +14,7 @@ from skyledger.operators import daily as D
 from skyledger.operators import reports as R
 from skyledger.operators.enrich import enrich
 from skyledger.operators.feed import nan_as_null
-from skyledger.operators.keyed import first_per_key, insert_if_absent, upsert
+from skyledger.operators.keyed import first_new_per_hour, first_per_key, insert_if_absent, upsert
 from skyledger.operators.quality import quality_gate
 
 NAN = float("nan")
@@ -119,6 +119,18 @@ def test_first_write_wins(spark):
     assert insert_if_absent(batch.limit(0), stored, ["k"], ["arrival"]).count() == 0
 
 
+def test_new_hours_are_found_in_one_shuffle(spark):
+    batch = spark.sql("""SELECT city, timestamp_ntz'2026-03-01 05:00:00' AS time, v, arrival
+        FROM VALUES ('a', 1, 1), ('b', 2, 3), ('b', 3, 2), ('b', 3, 2) AS t(city, v, arrival)""")
+    stored = batch.where("city = 'a'").select("city", "time")
+    new = first_new_per_hour(batch, stored, "city", ["arrival"])
+    assert new.columns == batch.columns
+    assert [(r.city, r.v) for r in new.collect()] == [("b", 3)]
+    assert new._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+    assert first_new_per_hour(batch, None, "city", ["arrival"]).count() == 2
+    assert first_new_per_hour(batch, new, "city", ["arrival"]).select("city").collect() == [("a",)]
+
+
 def test_first_per_key_collapses_copies(spark):
     df = spark.createDataFrame([("a", 5, 1.0), ("a", 5, 1.0), ("a", 7, 2.0)], "k string, seq int, x double")
     assert [tuple(r) for r in first_per_key(df, ["k"], ["seq"]).collect()] == [("a", 5, 1.0)]
